@@ -1,0 +1,40 @@
+-- Typed catalog records from the raw export lines, one row per record (DuckDB dialect).
+-- Used as the common prefix of the catalog-level checks: defines the view-like CTEs
+-- lines_clean, tagged, rec_raw and catalog.
+WITH lines_clean AS (
+  SELECT DISTINCT file, line_no, regexp_replace(value, '\r$', '') AS text
+  FROM catalog_lines
+), tagged AS (
+  SELECT *, max(CASE WHEN starts_with(text, 'Id:') THEN line_no END)
+              OVER (PARTITION BY file ORDER BY line_no ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS rec_line
+  FROM lines_clean
+), rec_raw AS (
+  SELECT file, rec_line,
+    CAST(regexp_extract(file, '(^|/)fold(\d+)/', 2) AS INTEGER) AS fold,
+    first(TRY_CAST(regexp_extract(text, '^Id:\s*(\d+)', 1) AS BIGINT) ORDER BY line_no) FILTER (WHERE line_no = rec_line) AS record_id,
+    first(NULLIF(regexp_extract(substr(text, 6), '(\S+)\s*$', 1), '') ORDER BY line_no) FILTER (WHERE starts_with(text, 'ASIN:')) AS product_id,
+    first(NULLIF(trim(substr(text, 10)), '') ORDER BY line_no) FILTER (WHERE starts_with(text, '  title: ')) AS title_raw,
+    first(NULLIF(trim(substr(text, 10)), '') ORDER BY line_no) FILTER (WHERE starts_with(text, '  group: ')) AS group_raw,
+    count(*) FILTER (WHERE starts_with(text, '  salesrank:')) > 0 AS has_rank,
+    first(TRY_CAST(trim(substr(text, 13)) AS BIGINT) ORDER BY line_no) FILTER (WHERE starts_with(text, '  salesrank:')) AS rank_raw,
+    count(*) FILTER (WHERE starts_with(text, '  similar: ')) > 0 AS has_similar,
+    first(regexp_extract_all(substr(text, 12), '\S+') ORDER BY line_no) FILTER (WHERE starts_with(text, '  similar: ')) AS sim_tokens,
+    count(*) FILTER (WHERE starts_with(text, '  reviews: ')) > 0 AS has_reviews,
+    first(TRY_CAST(regexp_extract(text, '(\S+)\s*$', 1) AS DOUBLE) ORDER BY line_no) FILTER (WHERE starts_with(text, '  reviews: ')) AS rating_raw,
+    count(*) FILTER (WHERE trim(text) = 'discontinued product') > 0 AS discontinued
+  FROM tagged WHERE rec_line IS NOT NULL
+  GROUP BY file, rec_line
+), catalog AS (
+  SELECT record_id, product_id,
+    CASE WHEN NOT discontinued THEN title_raw END AS title,
+    CASE WHEN NOT discontinued THEN group_raw END AS product_group,
+    CASE WHEN NOT discontinued THEN rank_raw END AS sales_rank,
+    CASE WHEN NOT discontinued THEN sim_tokens[2:] END AS similar_ids,
+    CASE WHEN NOT discontinued THEN rating_raw END AS avg_rating,
+    discontinued, fold,
+    CASE WHEN NOT discontinued AND (product_id IS NULL OR group_raw IS NULL OR rank_raw IS NULL
+                                    OR NOT has_similar OR NOT has_reviews)
+         THEN 'bad record' END AS parse_error,
+    CAST(sim_tokens[1] AS VARCHAR) AS declared_text, has_similar
+  FROM rec_raw
+)
