@@ -67,6 +67,11 @@ def coalesce_zeros(a, dim: int = DIM) -> Column:
     return F.coalesce(_c(a), zeros(dim))
 
 
+def coalesce_slots(a, dim: int = DIM) -> Column:
+    """Slot-wise null to 0.0 (a missing vector becomes zeros)."""
+    return vec([F.coalesce(x, F.lit(0.0)) for x in slots(a, dim)])
+
+
 def sum_agg(a, dim: int = DIM) -> Column:
     """Slot-wise sum over a group, as an aggregate expression (one hash-aggregate column per slot)."""
     return vec([F.sum(x) for x in slots(a, dim)])

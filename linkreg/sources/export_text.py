@@ -75,7 +75,11 @@ def read_blocks(lines: DataFrame) -> DataFrame:
 
     Lines are joined by single newlines and trailing empty lines are dropped.
     """
-    tagged = attach_records(clean_lines(lines))
+    return blocks_of(attach_records(clean_lines(lines)))
+
+
+def blocks_of(tagged: DataFrame) -> DataFrame:
+    """Join the lines of each record (``attach_records`` output) into its text block."""
     blocks = tagged.groupBy("file", "rec_line").agg(
         F.array_sort(F.collect_list(F.struct("line_no", "text"))).alias("parts")
     )
