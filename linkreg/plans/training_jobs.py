@@ -91,15 +91,15 @@ def network_gradient_gap(nodes: DataFrame, edges: DataFrame, model: DataFrame, l
 
 
 def fit_from_tables(spark: SparkSession, tables_dir: str, run_id: str = "run-0001") -> DataFrame:
-    d = derive(lines(spark, tables_dir))
     p, f, _ = run_params(spark, tables_dir, run_id)
-    return mdl.fit(d.nodes, d.edges, p, f)
+    _, nodes, edges = _prepared(spark, tables_dir, "fit")
+    return mdl.fit(nodes, edges, p, f)
 
 
 def training_history_from_tables(spark: SparkSession, tables_dir: str, run_id: str = "run-0001") -> DataFrame:
-    d = derive(lines(spark, tables_dir))
     p, f, _ = run_params(spark, tables_dir, run_id)
-    return mdl.training_history(d.nodes, d.edges, p, f)
+    _, nodes, edges = _prepared(spark, tables_dir, "fit")
+    return mdl.training_history(nodes, edges, p, f)
 
 
 def _checkpoint_writer(target: str, run_id: str, every: int):
