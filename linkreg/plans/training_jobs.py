@@ -84,9 +84,10 @@ def network_gradient_gap(nodes: DataFrame, edges: DataFrame, model: DataFrame, l
     s = v.join(terms, ["task", "id"], "left")
     n_out = F.coalesce("n_out", F.lit(0))
     n_in = F.coalesce("n_in", F.lit(0))
-    lap_out = vx.sub(vx.scale("beta", n_out.cast("double"), dim), vx.coalesce_slots("s_out", dim), dim)
-    lap_in = vx.sub(vx.scale("beta", n_in.cast("double"), dim), vx.coalesce_slots("s_in", dim), dim)
-    gap = F.lit(2.0 * abs(lam)) * vx.norm(vx.sub(lap_out, lap_in, dim), dim)
+    s = s.withColumn("lap_out", vx.sub(vx.scale("beta", n_out.cast("double"), dim), vx.coalesce_slots("s_out", dim), dim))
+    s = s.withColumn("lap_in", vx.sub(vx.scale("beta", n_in.cast("double"), dim), vx.coalesce_slots("s_in", dim), dim))
+    s = s.withColumn("gap_vec", vx.sub("lap_out", "lap_in", dim))
+    gap = F.lit(2.0 * abs(lam)) * vx.norm("gap_vec", dim)
     return s.select("id", gap.alias("gap"), n_out.cast("bigint").alias("n_out"), n_in.cast("bigint").alias("n_in"))
 
 
