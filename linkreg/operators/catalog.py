@@ -166,13 +166,17 @@ def current_records(filled: DataFrame) -> DataFrame:
     return latest.select("r.*")
 
 
+def node_features() -> Column:
+    """The 12 features of a filled record: the group encoding followed by the rating."""
+    group_vec = fx.group_vector(fx.group_slot(F.col("product_group")))
+    return F.concat(group_vec, F.array(F.col("avg_rating").cast("double")))
+
+
 def nodes_from_records(records: DataFrame) -> DataFrame:
     """``id, features, label, fold`` from current records (filled, one per key)."""
-    group_vec = fx.group_vector(fx.group_slot(F.col("product_group")))
-    features = F.concat(group_vec, F.array(F.col("avg_rating").cast("double")))
     return records.select(
         F.col("product_id").alias("id"),
-        features.alias("features"),
+        node_features().alias("features"),
         (F.col("sales_rank").cast("double") / F.lit(fx.RANK_SCALE)).alias("label"),
         F.col("fold"),
     )

@@ -291,6 +291,25 @@ SELECT n.id, n.label,
   CASE WHEN o.id IS NOT NULL THEN 'own' WHEN nb.id IS NOT NULL THEN 'neighbors' ELSE 'none' END AS source
 FROM nodes n LEFT JOIN m o ON o.id = n.id LEFT JOIN nb ON nb.id = n.id"""
 
+COLD_START_SQL = BASE + f"""
+, m AS {_model("run-0001", 20)}
+SELECT n.id, list_sum(list_transform(range(12), lambda k: nb.beta[k + 1] * n.features[k + 1])) AS prediction, nb.n_neighbors
+FROM nodes n
+JOIN (SELECT e.src AS id, {_slots("avg(m.beta[{k}])")} AS beta, count(*) AS n_neighbors
+      FROM edges e JOIN m ON m.id = e.dst GROUP BY e.src) nb USING (id)
+WHERE n.id NOT IN (SELECT id FROM m)"""
+
+CHECKPOINT_MONITOR_SQL = """
+SELECT run_id, iteration, count(*) AS n_rows, count(DISTINCT product_id) AS n_products,
+       min(written_at) AS first_write, max(written_at) AS last_write
+FROM model_checkpoints GROUP BY run_id, iteration"""
+
+STREAM_QUERIES = {
+    "catalog_stream_ingest": PARSE_CATALOG_SQL,
+    "cold_start_scoring_stream": COLD_START_SQL,
+    "checkpoint_stream_monitor": CHECKPOINT_MONITOR_SQL,
+}
+
 _RUN2_V = """
 , run AS (SELECT * FROM train_runs WHERE run_id = 'run-0002'),
 m AS {model},
