@@ -68,7 +68,7 @@ def holdout_error(nodes: DataFrame, predictions: DataFrame, f: int) -> DataFrame
     )
 
 
-def _fold_tasks(nodes: DataFrame, edges: DataFrame, folds: list[int], grid: list[TrainParams]):
+def fold_tasks(nodes: DataFrame, edges: DataFrame, folds: list[int], grid: list[TrainParams]):
     """Task tables for every (grid point, held-out fold): task = point * K + fold index."""
     k = len(folds)
     tasks = {(g, fi): g * k + fi for g in range(len(grid)) for fi in range(k)}
@@ -125,7 +125,7 @@ def cross_validate_grid(nodes: DataFrame, edges: DataFrame, grid: list[TrainPara
     folds = node_folds(nodes)
     require_folds(folds)
     check_nodes(nodes, dim)
-    nodes_t, edges_t, params, task_fold = _fold_tasks(nodes, edges, folds, grid)
+    nodes_t, edges_t, params, task_fold = fold_tasks(nodes, edges, folds, grid)
     result = fit_tasks(nodes_t, edges_t, params, dim=dim, **fit_kw)
     scores = score_tasks(nodes, edges, result.model, task_fold, dim)
     k = len(folds)

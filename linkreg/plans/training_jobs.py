@@ -15,6 +15,7 @@ from linkreg.operators import checkpoints as ck
 from linkreg.operators import graph
 from linkreg.operators import model as mdl
 from linkreg.operators import validation as val
+from linkreg.operators.lasso import LassoParams, fit_lasso_tasks, fused_pairs
 from linkreg.plans.catalog_jobs import quarantine
 from linkreg.plans.common import (
     checkpoint_model,
@@ -290,3 +291,59 @@ def checkpoint_holdout_trace_from_tables(spark: SparkSession, tables_dir: str, r
     trained = models.join(train_ids, "id", "left_semi").withColumnRenamed("iteration", "task")
     scores = val.score_tasks(d.nodes, d.edges, trained, {it: f for it in its})
     return scores.select(F.col("task").cast("int").alias("iteration"), "sse", "n_scored", "n_test", "rmse")
+
+
+# ---------------------------------------------------------------- network lasso
+
+
+def _lasso_params(spark: SparkSession, tables_dir: str, run_id: str):
+    p, f, _ = run_params(spark, tables_dir, run_id)
+    lp = LassoParams(mu=p.mu, lam=p.lam)
+    lp.check()
+    return lp, f
+
+
+def network_lasso_fit_from_tables(spark: SparkSession, tables_dir: str, run_id: str = "run-0002", out_dir: str | None = None) -> DataFrame:
+    """Fit the unsquared-penalty model with a run's fold, mu and lam; write the model table."""
+    lp, f = _lasso_params(spark, tables_dir, run_id)
+    _, nodes, edges = _prepared(spark, tables_dir, "lasso")
+    v = mdl.training_nodes(nodes, f)
+    mdl.check_nodes(v)
+    e = graph.restrict_edges(edges, v)
+    result = fit_lasso_tasks(v.withColumn("task", F.lit(0)), e.withColumn("task", F.lit(0)), {0: lp})
+    target = f"{output_dir(spark, 'lasso_models', out_dir)}/run_id={run_id}"
+    result.model.select("id", "beta").write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target)
+
+
+def fused_model_clusters_from_tables(spark: SparkSession, tables_dir: str, run_id: str = "run-0002") -> DataFrame:
+    """``id, cluster, size``: training products grouped by links whose lasso models fused."""
+    lp, f = _lasso_params(spark, tables_dir, run_id)
+    _, nodes, edges = _prepared(spark, tables_dir, "lasso")
+    v = mdl.training_nodes(nodes, f)
+    mdl.check_nodes(v)
+    e = graph.restrict_edges(edges, v)
+    result = fit_lasso_tasks(v.withColumn("task", F.lit(0)), e.withColumn("task", F.lit(0)), {0: lp})
+    fused = fused_pairs(result.pairs).select("src", "dst")
+    labels = graph.connected_labels(fused)
+    comp = v.select("id").join(labels, "id", "left").select("id", F.coalesce("component", "id").alias("cluster"))
+    sizes = comp.groupBy("cluster").agg(F.count(F.lit(1)).alias("size"))
+    return comp.join(sizes, "cluster").select("id", "cluster", "size")
+
+
+def network_lasso_cross_validate_from_tables(
+    spark: SparkSession, tables_dir: str, run_id: str = "run-0002", out_dir: str | None = None
+) -> DataFrame:
+    """K-fold cross-validation of the unsquared-penalty model with a run's mu and lam."""
+    lp, _ = _lasso_params(spark, tables_dir, run_id)
+    _, nodes, edges = _prepared(spark, tables_dir, "lasso-cv")
+    folds = val.node_folds(nodes)
+    val.require_folds(folds)
+    mdl.check_nodes(nodes)
+    nodes_t, edges_t, _, task_fold = val.fold_tasks(nodes, edges, folds, [mdl.TrainParams()])
+    result = fit_lasso_tasks(nodes_t, edges_t, {k: lp for k in task_fold})
+    scores = val.score_tasks(nodes, edges, result.model, task_fold)
+    per_fold = val.with_cv_error(scores.select("fold", "sse", "n_scored", "n_test", "rmse"), [])
+    target = output_dir(spark, "lasso_cv", out_dir)
+    per_fold.write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target)
