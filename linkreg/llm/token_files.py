@@ -39,6 +39,8 @@ from linkreg.session import materialize
 SAMPLE = 256
 TEXTS_AT_ONCE = 256
 IDS_AT_ONCE = 4_000_000
+LINES = 50
+FIRST = "\udc00"  # No text contains it: it has no UTF-8 form.
 
 
 @dataclass
@@ -105,20 +107,39 @@ def _word_ids(tokenizer_file: str) -> tuple[WordIds, int]:
     tokenizer = Tokenizer.from_file(tokenizer_file)
     tokenizer.encode_special_tokens = True
 
-    def encode(words: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-        ids = [e.ids for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+    (line_end,) = tokenizer.encode("\n", add_special_tokens=False).ids
+
+    def encode_each(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        ids = [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
         sizes = np.fromiter(map(len, ids), np.int64, len(ids))
         return np.fromiter(chain.from_iterable(ids), np.int32, int(sizes.sum())), sizes
 
+    def encode(words: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+        # Words without white space keep their ids on lines of their own, and are much faster in one text.
+        solid = np.array([word[:1] != FIRST and word.split() == [word] for word in words])
+        lines = [" " + word for word, alone in zip(words, solid.tolist(), strict=True) if alone]
+        ids, sizes = encode_each(["\n".join(lines[at : at + LINES]) + "\n" for at in range(0, len(lines), LINES)])
+        ends = np.flatnonzero(ids == line_end)
+        others, other_sizes = encode_each([
+            word[1:] if word[:1] == FIRST else " " + word for word, alone in zip(words, solid.tolist(), strict=True) if not alone
+        ])
+        sizes = np.empty(len(words), np.int64)
+        sizes[solid], sizes[~solid] = np.diff(ends, prepend=-1) - 1, other_sizes
+        found, from_lines = np.empty(int(sizes.sum()), np.int32), np.repeat(solid, sizes)
+        found[from_lines], found[~from_lines] = np.delete(ids, ends), others
+        return found, sizes
+
     return WordIds(encode), tokenizer.get_vocab_size()
 
 
 def split_words(text: str) -> list[str]:
-    """Cut before each space that follows other than white space; byte-level BPE never joins across."""
-    if re.search(r"\s (?!\S)", text):
-        return re.split(r"(?<=\S)(?= )", text)
-    first, *others = text.split(" ")
-    return [first, *[" " + word for word in others]]
+    """Cut at each space that follows other than white space; byte-level BPE never joins across.
+
+    The space is left out. It belongs to the word behind it; only the first word, marked ``FIRST``, has none.
+    """
+    parts = re.split(r"(?<=\S) ", text) if re.search(r"\s (?!\S)", text) else text.split(" ")
+    parts[0] = FIRST + parts[0]
+    return parts
 
 
 def _encode(texts: Iterable[str | None], words: WordIds, end_id: int) -> tuple[np.ndarray, np.ndarray]:

@@ -7,34 +7,45 @@ from collections.abc import Callable, Sequence
 import numpy as np
 
 
+class _Places(dict):
+    """Numbers words in the order in which they are first asked for, and lists the new ones."""
+
+    def __init__(self) -> None:
+        self.new: list[str] = []
+
+    def __missing__(self, word: str) -> int:
+        self[word] = place = len(self)
+        self.new.append(word)
+        return place
+
+
 class WordIds:
     """Encodes lists of words, each distinct word once until the cache is full and starts anew.
 
     ``encode`` maps words to their ids in a row and the number of ids of each word.
     """
 
-    def __init__(self, encode: Callable[[Sequence[str]], tuple[np.ndarray, np.ndarray]], words: int = 750_000):
-        self.encode, self.words = encode, words
+    def __init__(self, encode: Callable[[Sequence[str]], tuple[np.ndarray, np.ndarray]], most_words: int = 500_000):
+        self.encode, self.most_words = encode, most_words
         self._clear()
 
     def _clear(self) -> None:
-        self.place: dict[str, int] = {}
+        self.places = _Places()
         self.ids, self.starts, self.used = np.empty(0, np.int32), np.zeros(1, np.int64), 0
 
     def __call__(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all ``words`` in a row, and the number of ids of each word."""
-        if len(self.place) > self.words:
+        if len(self.places) > self.most_words:
             self._clear()
-        place = self.place
-        if new := [w for w in dict.fromkeys(words) if w not in place]:
+        at = np.fromiter(map(self.places.__getitem__, words), np.int64, len(words))
+        if new := self.places.new:
             ids, sizes = self.encode(new)
-            place.update(zip(new, range(len(place), len(place) + len(new)), strict=True))
+            new.clear()
             if self.used + len(ids) > len(self.ids):
-                self.ids = np.resize(self.ids, 2 * (self.used + len(ids)))
+                self.ids = np.resize(self.ids, 3 * (self.used + len(ids)) // 2)
             self.ids[self.used : self.used + len(ids)] = ids
             self.used += len(ids)
             self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(sizes)])
-        at = np.fromiter(map(place.__getitem__, words), np.int64, len(words))
         starts = self.starts[at]
         sizes = self.starts[at + 1] - starts
         before = np.cumsum(sizes) - sizes
