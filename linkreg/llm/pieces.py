@@ -18,7 +18,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkreg.llm.word_ids import WordIds
@@ -188,53 +188,55 @@ def cut_words(text: str) -> list[str]:
     return [" " + word for word in text.split(" ")]
 
 
-def piece_encoder(spark, model: PieceModel):
-    """A column function from texts to arrays of ids; the model goes to every executor once."""
-    shared = spark.sparkContext.broadcast(model)
+class PieceEncoder:
+    """Encodes and decodes many texts at once."""
 
-    @F.arrow_udf("array<int>")
+    def __init__(self, model: PieceModel):
+        self.written, self.words = model.written, WordIds(model.encode, 300_000)
+
+    def encode(self, texts: Sequence[str | None]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, and the bounds of each text's ids."""
+        cut = [cut_words(text) if text else [] for text in texts]
+        ids, sizes = self.words(list(chain.from_iterable(cut)))
+        return ids, np.r_[0, np.cumsum(sizes)][np.cumsum([0, *map(len, cut)])]
+
+    def decode(self, ids: np.ndarray) -> str:
+        """The text of one text's ids, without the leading space that the encoding added."""
+        return b"".join(map(self.written.__getitem__, ids.tolist()))[1:].decode("utf-8", "replace")
+
+
+def encode_documents(docs: DataFrame, model: PieceModel) -> DataFrame:
+    """``doc_id, ids, n_ids, restored``: the ids of every whole text of ``docs`` (doc_id, text).
+
+    ``restored`` is true if decoding the ids gives the text again. A null or empty text has no ids.
+    Rows stay as they are: null and repeated doc_ids too. An empty table gives no rows.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    @F.arrow_udf("struct<ids:array<int>,restored:boolean>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        words = WordIds(shared.value.encode)
+        encoder = PieceEncoder(shared.value)
         for batch in batches:
-            parts = []
+            parts, restored = [pa.array([], pa.list_(pa.int32()))], []
             for at in range(0, len(batch), TEXTS_AT_ONCE):
-                cut = [cut_words(text) if text else [] for text in batch.slice(at, TEXTS_AT_ONCE).to_pylist()]
-                ids, sizes = words(list(chain.from_iterable(cut)))
-                ends = np.r_[0, np.cumsum(sizes)][np.cumsum([0, *map(len, cut)])]
-                parts.append(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids, pa.int32())))
-            yield pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
+                texts = batch.slice(at, TEXTS_AT_ONCE).to_pylist()
+                ids, bounds = encoder.encode(texts)
+                restored += [encoder.decode(ids[a:b]) == (t or "") for t, a, b in zip(texts, bounds, bounds[1:], strict=False)]
+                parts.append(pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids, pa.int32())))
+            yield pa.StructArray.from_arrays([pa.concat_arrays(parts), pa.array(restored, pa.bool_())], ["ids", "restored"])
 
-    return encode
+    encoded = docs.select("doc_id", encode("text").alias("found"))
+    return encoded.select("doc_id", "found.ids", F.size("found.ids").cast("long").alias("n_ids"), "found.restored")
 
 
-def piece_decoder(spark, model: PieceModel):
-    """A column function from arrays of ids to texts."""
-    shared = spark.sparkContext.broadcast(model.written)
+def decode_documents(encoded: DataFrame, model: PieceModel) -> DataFrame:
+    """``doc_id, text`` of every row of ``encoded`` (doc_id, ids); null ids give a null text."""
+    shared = encoded.sparkSession.sparkContext.broadcast(model)
 
     @F.arrow_udf("string")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        written = shared.value
+        decoder = PieceEncoder(shared.value)
         for batch in batches:
-            texts = []
-            for at in range(0, len(batch), TEXTS_AT_ONCE):
-                for ids in batch.slice(at, TEXTS_AT_ONCE):
-                    data = b"".join(map(written.__getitem__, ids.values.to_numpy().tolist())) if ids.is_valid else b""
-                    texts.append(data[1:].decode("utf-8", "replace"))
-            yield pa.array(texts, pa.string())
-
-    return decode
-
-
-def encode_documents(docs: DataFrame, model: PieceModel) -> DataFrame:
-    """``doc_id, ids, n_ids, restored``: the ids of every whole text of ``docs`` (doc_id, text).
+            yield pa.array((decoder.decode(ids.values.to_numpy()) if ids.is_valid else None for ids in batch), pa.string())
 
-    ``restored`` is true if decoding the ids gives the text again. A null or empty text has no ids.
-    Rows stay as they are: null and repeated doc_ids too. An empty table gives no rows.
-    """
-    spark = docs.sparkSession
-    encode, decode = piece_encoder(spark, model), piece_decoder(spark, model)
-    text: Column = F.coalesce("text", F.lit(""))
-    encoded = docs.select("doc_id", text.alias("text"), encode(text).alias("ids"))
-    return encoded.select(
-        "doc_id", "ids", F.size("ids").cast("long").alias("n_ids"), (decode("ids") == F.col("text")).alias("restored")
-    )
+    return encoded.select("doc_id", decode("ids").alias("text"))
