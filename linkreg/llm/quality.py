@@ -94,7 +94,7 @@ def prose_probabilities(counts: dict[int, int], rounds: int = 200) -> dict[int,
     with one frequency on junk and another on prose. It starts from the guess that any vote for junk
     is right, as each labeller knows another sort of junk.
     """
-    numbers = np.array(sorted(counts))
+    numbers = np.array(sorted(counts), np.int64)
     texts = np.array([counts[n] for n in numbers.tolist()], float)
     cast = np.stack([numbers // 3**place % 3 for place in reversed(range(len(LABELLERS)))], axis=1)
     prose = np.where((cast == JUNK).any(axis=1), 0.02, 0.98)
