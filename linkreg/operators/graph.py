@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from linkreg import DIM
 from linkreg.functions import vectors as vx
-from linkreg.session import materialize, new_work_dir, remove_own_folder
+from linkreg.operators.components import connected_components
+from linkreg.session import materialize, new_work_dir
 
 
 def build_edges(records: DataFrame, within: DataFrame | None = None) -> DataFrame:
@@ -104,74 +105,22 @@ def top_linked_products(edges: DataFrame, k: int = 20) -> DataFrame:
     return top.select(F.row_number().over(order).cast("int").alias("position"), "product_id", "in_degree")
 
 
-def _undirected(edges: DataFrame) -> DataFrame:
-    e = edges.where(F.col("src") != F.col("dst"))
-    return (
-        e.select(F.col("src").alias("u"), F.col("dst").alias("v"))
-        .unionByName(e.select(F.col("dst").alias("u"), F.col("src").alias("v")))
-        .distinct()
-    )
-
-
-def _large_star(links: DataFrame) -> DataFrame:
-    """Connect every larger neighbour of ``u`` to the smallest id in ``u``'s closed neighbourhood."""
-    adj = links.unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v"))).distinct()
-    m = adj.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-    return (
-        adj.where(F.col("v") > F.col("u"))
-        .join(m, "u")
-        .select(F.col("v").alias("u"), F.col("m").alias("v"))
-        .distinct()
-    )
+def component_sizes(members: DataFrame, key: str) -> DataFrame:
+    """Add ``size``, the number of rows with the same ``key``.
 
-
-def _small_star(star: DataFrame) -> DataFrame:
-    """Re-hang every node and its smaller neighbours on the smallest of them."""
-    le = star.where(F.col("v") <= F.col("u"))
-    m = le.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-    linked = le.join(m, "u").select(F.col("v").alias("x"), "m").unionByName(
-        m.select(F.col("u").alias("x"), "m")
-    )
-    return linked.where(F.col("x") != F.col("m")).select(F.col("x").alias("u"), F.col("m").alias("v")).distinct()
-
-
-def connected_labels(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """``(id, component)`` for every id on some edge: the smallest id of its component.
-
-    Alternates large-star and small-star steps until a round changes nothing. Each round is
-    a few joins and aggregations on the edge table, and rounds grow with the logarithm of
-    the component size rather than its diameter. Each round's edge table is written out, so
-    lineage stays short.
+    The counts are written first. Both sides of the join then have an exchange of their own, so
+    adaptive execution can split a component that holds most rows.
     """
-    spark = edges.sparkSession
-    workdir = new_work_dir(spark, "components")
-    cur = materialize(_undirected(edges), f"{workdir}/r0")
-    rounds = 0
-    while True:
-        rounds += 1
-        if rounds > max_rounds:
-            raise RuntimeError("connected components did not converge")
-        step = _small_star(_large_star(cur))
-        nxt = materialize(step, f"{workdir}/r{rounds}")
-        changed = nxt.exceptAll(cur).limit(1).count() + cur.exceptAll(nxt).limit(1).count()
-        remove_own_folder(spark, f"{workdir}/r{rounds - 1}")
-        cur = nxt
-        if changed == 0:
-            break
-    # Converged: one star per component, every edge u -> v points at its minimum v.
-    labels = cur.groupBy("u").agg(F.min("v").alias("component"))
-    roots = cur.select(F.col("v").alias("u")).distinct().join(labels, "u", "left_anti").select(
-        "u", F.col("u").alias("component")
-    )
-    return materialize(labels.unionByName(roots).withColumnRenamed("u", "id"), f"{workdir}/labels")
+    counts = members.groupBy(key).agg(F.count(F.lit(1)).alias("size"))
+    work = new_work_dir(members.sparkSession, "component-sizes")
+    return members.join(materialize(counts, work), key)
 
 
 def link_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``id, component, size`` for every node; links count as undirected."""
     within = restrict_edges(edges, nodes)
-    labels = connected_labels(within)
+    labels = connected_components(within.select("src", "dst")).withColumnRenamed("node", "id")
     comp = nodes.select("id").join(labels, "id", "left").select(
         "id", F.coalesce("component", "id").alias("component")
     )
-    sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
-    return comp.join(sizes, "component").select("id", "component", "size")
+    return component_sizes(comp, "component").select("id", "component", "size")

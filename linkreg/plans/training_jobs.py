@@ -15,6 +15,7 @@ from linkreg.operators import checkpoints as ck
 from linkreg.operators import graph
 from linkreg.operators import model as mdl
 from linkreg.operators import validation as val
+from linkreg.operators.components import connected_components
 from linkreg.operators.lasso import LassoParams, fit_lasso_tasks, fused_pairs
 from linkreg.plans.catalog_jobs import quarantine
 from linkreg.plans.common import (
@@ -325,10 +326,9 @@ def fused_model_clusters_from_tables(spark: SparkSession, tables_dir: str, run_i
     e = graph.restrict_edges(edges, v)
     result = fit_lasso_tasks(v.withColumn("task", F.lit(0)), e.withColumn("task", F.lit(0)), {0: lp})
     fused = fused_pairs(result.pairs).select("src", "dst")
-    labels = graph.connected_labels(fused)
+    labels = connected_components(fused).withColumnRenamed("node", "id")
     comp = v.select("id").join(labels, "id", "left").select("id", F.coalesce("component", "id").alias("cluster"))
-    sizes = comp.groupBy("cluster").agg(F.count(F.lit(1)).alias("size"))
-    return comp.join(sizes, "cluster").select("id", "cluster", "size")
+    return graph.component_sizes(comp, "cluster").select("id", "cluster", "size")
 
 
 def network_lasso_cross_validate_from_tables(
