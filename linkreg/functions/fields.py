@@ -79,7 +79,7 @@ def similar_tokens(text: Column) -> Column:
 
 
 def declared_count(tokens: Column) -> Column:
-    return tokens.getItem(0).try_cast("int")
+    return F.get(tokens, F.lit(0)).try_cast("int")
 
 
 def listed_ids(tokens: Column) -> Column:

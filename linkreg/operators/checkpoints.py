@@ -55,22 +55,28 @@ def load_checkpoint_model(ckpt: DataFrame, run_id: str, iteration: int, dim: int
     )
 
 
-def training_sets(nodes: DataFrame, runs: DataFrame) -> DataFrame:
-    """``run_id, id``: the training nodes of every run (nodes outside its held-out fold)."""
-    return nodes.select("id", "fold").join(
-        runs.select("run_id", "held_out_fold"), F.col("fold") != F.col("held_out_fold")
-    ).select("run_id", "id")
+def training_rows(rows: DataFrame, nodes: DataFrame, runs: DataFrame) -> DataFrame:
+    """The ``rows`` (with ``run_id, id``) whose product is a node outside the run's held-out fold."""
+    folds = nodes.select("id", "fold").join(rows, "id")
+    return folds.join(runs.select("run_id", "held_out_fold"), "run_id").where(
+        F.col("fold") != F.col("held_out_fold")
+    ).select(rows.columns)
 
 
 def complete_iterations(nodes: DataFrame, ckpt: DataFrame, runs: DataFrame, dim: int = DIM) -> DataFrame:
     """``run_id, iteration`` pairs where every training node of the run has a valid row."""
-    train = training_sets(nodes, runs)
-    v_size = train.groupBy("run_id").agg(F.count(F.lit(1)).alias("v_size"))
+    # One row per fold and one per run meet here, never the nodes themselves.
+    per_fold = nodes.groupBy("fold").agg(F.count_distinct("id").alias("n"))
+    v_size = (
+        runs.select("run_id", "held_out_fold")
+        .join(per_fold, F.col("fold") != F.col("held_out_fold"))
+        .groupBy("run_id")
+        .agg(F.sum("n").alias("v_size"))
+    )
     have = (
-        valid_rows(ckpt, dim)
-        .select("run_id", "iteration", F.col("product_id").alias("id"))
-        .distinct()
-        .join(train, ["run_id", "id"], "left_semi")
+        training_rows(
+            valid_rows(ckpt, dim).select("run_id", "iteration", F.col("product_id").alias("id")).distinct(), nodes, runs
+        )
         .groupBy("run_id", "iteration")
         .agg(F.count(F.lit(1)).alias("have"))
     )
@@ -213,6 +219,6 @@ def export_run_model(nodes: DataFrame, ckpt: DataFrame, runs: DataFrame, dim: in
     model = chosen.groupBy("run_id", "iteration", F.col("product_id").alias("id")).agg(
         F.max_by("beta", "written_at").alias("beta")
     )
-    return model.join(training_sets(nodes, runs), ["run_id", "id"], "left_semi").select(
+    return training_rows(model, nodes, runs).select(
         "run_id", F.col("iteration").cast("int"), "id", "beta"
     )

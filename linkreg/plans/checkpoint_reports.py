@@ -10,8 +10,10 @@ from linkreg.plans.common import checkpoints, derive, lines, output_dir, runs
 
 def dedupe_checkpoints_from_tables(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     target = output_dir(spark, "clean_checkpoints", out_dir)
-    ck.dedupe_checkpoints(checkpoints(spark, tables_dir)).write.mode("overwrite").partitionBy("run_id").parquet(target)
-    return spark.read.parquet(target).select("run_id", "iteration", "product_id", "beta", "written_at", "n_copies")
+    clean = ck.dedupe_checkpoints(checkpoints(spark, tables_dir))
+    clean.write.mode("overwrite").partitionBy("run_id").parquet(target)
+    # With its schema given, a run_id such as 0001 stays text.
+    return spark.read.schema(clean.schema).parquet(target).select("run_id", "iteration", "product_id", "beta", "written_at", "n_copies")
 
 
 def checkpoint_vector_validation_from_tables(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -69,4 +71,4 @@ def export_run_model_from_tables(spark: SparkSession, tables_dir: str, out_dir:
         .parquet(target)
     )
     exported = model.select("run_id").distinct()
-    return spark.read.parquet(target).join(exported, "run_id", "left_semi").select("run_id", "iteration", "id", "beta")
+    return spark.read.schema(model.schema).parquet(target).join(exported, "run_id", "left_semi").select("run_id", "iteration", "id", "beta")

@@ -39,8 +39,12 @@ def runs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def output_dir(spark: SparkSession, job: str, out_dir: str | None = None) -> str:
-    """Where a job writes its tables: ``out_dir`` if given, else a fixed folder under the work root."""
-    return out_dir.rstrip("/") if out_dir else f"{work_root(spark).rstrip('/')}/linkreg-output/{job}"
+    """Where a job writes its tables: ``out_dir`` if given, else a folder that is the same in every session.
+
+    It lies under the configured ``spark.checkpoint.dir``, beside the sessions' own subfolders.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None) or work_root(spark)
+    return out_dir.rstrip("/") if out_dir else f"{root.rstrip('/')}/linkreg-output/{job}"
 
 
 @dataclass
