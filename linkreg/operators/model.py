@@ -192,14 +192,21 @@ def _gradient_steps(any_exact: bool, dim: int) -> tuple:
     return tuple(steps)
 
 
-def with_gradient(state: DataFrame, edges: DataFrame, params: DataFrame, any_exact: bool, dim: int = DIM) -> DataFrame:
+def with_gradient(
+    state: DataFrame, edges: DataFrame, params: DataFrame, any_exact: bool, dim: int = DIM, linked: bool = True
+) -> DataFrame:
     """Add ``loss_grad, ridge_grad, network_grad, grad`` and per-node objective parts.
 
     ``params`` has one row per task with ``mu, lam`` and ``mode``. Nodes without links
-    get zero link terms: the neighbour table is left-joined, not inner-joined.
+    get zero link terms: the neighbour table is left-joined, not inner-joined. Without
+    ``linked``, every ``lam`` is zero and the links are not read at all.
     """
     terms = neighbor_terms(state.select("task", "id", "beta"), edges, any_exact, dim)
-    s = state.join(terms, ["task", "id"], "left").join(F.broadcast(params), "task")
+    if linked:
+        s = state.join(terms, ["task", "id"], "left")
+    else:
+        s = state.select("*", *[F.lit(None).cast(f.dataType).alias(f.name) for f in terms.schema if f.name not in ("task", "id")])
+    s = s.join(F.broadcast(params), "task")
     for name, expr in _gradient_steps(any_exact, dim):
         s = s.withColumn(name, expr)
     return s
@@ -313,7 +320,10 @@ def fit_tasks(
         p.check()
     any_exact = any(p.mode == "exact" for p in params.values())
     workdir = new_work_dir(spark, "fit")
-    e = materialize(edges.select("task", "src", "dst"), f"{workdir}/edges")
+    linked = [k for k, p in params.items() if p.lam != 0]
+    e = edges.select("task", "src", "dst").where(F.col("task").isin(linked))
+    if linked:
+        e = materialize(e, f"{workdir}/edges")
     base = nodes.select("task", "id", "features", "label")
     if start is None:
         state = base.withColumn("beta", vx.zeros(dim))
@@ -333,7 +343,7 @@ def fit_tasks(
     while active:
         t += 1
         ptab = _params_table(spark, params, t, active)
-        g = with_gradient(state, e, ptab, any_exact, dim)
+        g = with_gradient(state, e, ptab, any_exact, dim, linked=bool(linked))
         moving = F.col("moving")
         new_beta = F.when(moving, _update_expr(dim)).otherwise(F.col("beta"))
         nxt = g.select(
