@@ -33,6 +33,26 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).select("file", "line_no", "value")
 
 
+def read_text_folds(spark: SparkSession, folder: str) -> DataFrame:
+    """The line table ``(file, line_no, value)`` of an export in text files ``<folder>/fold<k>/<part>``.
+
+    Spark may split a large file. Lines are counted per split first, so that each line gets its number
+    in the whole file. Carriage returns stay in ``value``.
+    """
+    place = F.monotonically_increasing_id()
+    lines = (
+        spark.read.option("lineSep", "\n").text(f"{folder.rstrip('/')}/fold*")
+        .select(
+            F.regexp_extract("_metadata.file_path", "([^/]+/[^/]+)$", 1).alias("file"),
+            F.col("_metadata.file_block_start").alias("split"), place.alias("place"), "value",
+        )
+    )
+    splits = lines.groupBy("file", "split").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("n"))
+    earlier = Window.partitionBy("file").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    starts = splits.select("file", "split", (F.coalesce(F.sum("n").over(earlier), F.lit(0)) - F.col("first")).alias("shift"))
+    return lines.join(starts, ["file", "split"]).select("file", (F.col("place") + F.col("shift")).alias("line_no"), "value")
+
+
 def clean_lines(lines: DataFrame) -> DataFrame:
     """``(file, line_no, text)`` with a trailing carriage return removed."""
     return lines.select("file", "line_no", fx.clean_text(F.col("value")).alias("text"))
