@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from linkreg.session import materialize, new_work_dir
+
 BUCKETS = 1024
 FINAL_CANDIDATES = 4096
 
@@ -30,13 +32,15 @@ def select_rank(
     ``ceil(n / 2)`` for the lower median. Rows with a null value are ignored; key
     columns must not be null.
     """
+    work = new_work_dir(df.sparkSession, "select-rank")
     data = df.select(*keys, F.col(value).cast("bigint").alias("v")).where(F.col("v").isNotNull())
+    data = materialize(data, f"{work}/values")  # read once for each pass
     state = data.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi")
     )
     state = state.withColumn("k", position.cast("bigint")).withColumn("m", F.col("n"))
     # k: rank still wanted inside [lo, hi]; m: rows inside [lo, hi]
-    for _ in range(8):
+    for number in range(8):
         pending = state.where((F.col("m") > final_candidates) & (F.col("lo") < F.col("hi")))
         if pending.limit(1).count() == 0:
             break
@@ -74,8 +78,8 @@ def select_rank(
                 F.coalesce("k2", "k").alias("k"),
                 F.coalesce("m2", "m").alias("m"),
             )
-            .cache()
         )
+        state = materialize(state, f"{work}/{number}")
     done = state.where(F.col("lo") == F.col("hi")).select(*keys, "n", F.col("lo").alias("value"))
     rest = state.where(F.col("lo") < F.col("hi"))
     cands = (
@@ -95,7 +99,8 @@ def lower_median_position() -> Column:
 
 def rank_summary_by_group(node_records: DataFrame) -> DataFrame:
     """Exact rank distribution per group of the live node records."""
-    live = node_records.where(~F.col("discontinued"))
+    live = node_records.where(~F.col("discontinued")).select("product_group", "sales_rank")
+    live = materialize(live, new_work_dir(node_records.sparkSession, "rank-summary"))
     basic = live.groupBy("product_group").agg(
         F.count(F.lit(1)).alias("n"),
         F.min("sales_rank").alias("min_rank"),

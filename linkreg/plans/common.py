@@ -16,7 +16,7 @@ from linkreg.operators import catalog as cat
 from linkreg.operators.checkpoints import latest_complete_checkpoint, load_checkpoint_model
 from linkreg.operators.graph import build_edges
 from linkreg.operators.model import TrainParams
-from linkreg.session import work_root
+from linkreg.session import materialize, work_root
 from linkreg.sources.export_text import read_lines
 
 
@@ -58,8 +58,11 @@ class Derived:
     edges: DataFrame
 
 
-def derive(line_table: DataFrame) -> Derived:
+def derive(line_table: DataFrame, save_at: str | None = None) -> Derived:
+    """Derive all tables; with ``save_at``, the parsed catalog is written there, so that the text is parsed once."""
     catalog = cat.parse_catalog(line_table)
+    if save_at:
+        catalog = materialize(catalog, save_at)
     filled = cat.fill_discontinued(catalog)
     records = cat.current_records(filled)
     nodes = cat.nodes_from_records(records)

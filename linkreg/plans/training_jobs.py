@@ -124,8 +124,8 @@ def _checkpoint_writer(target: str, run_id: str, every: int):
 
 def _prepared(spark: SparkSession, tables_dir: str, label: str):
     """Parse once and keep nodes and edges as written tables for the whole job."""
-    d = derive(lines(spark, tables_dir))
     work = new_work_dir(spark, label)
+    d = derive(lines(spark, tables_dir), f"{work}/catalog")
     nodes = materialize(d.nodes, f"{work}/nodes")
     edges = materialize(d.edges, f"{work}/edges")
     return d, nodes, edges
@@ -201,7 +201,7 @@ def split_folds_from_tables(spark: SparkSession, tables_dir: str, f: int = 0) ->
 
 
 def _holdout(spark: SparkSession, tables_dir: str, run_id: str):
-    d = derive(lines(spark, tables_dir))
+    d = derive(lines(spark, tables_dir), f"{new_work_dir(spark, 'holdout')}/catalog")
     _, f, _ = run_params(spark, tables_dir, run_id)
     ckpt = checkpoints(spark, tables_dir)
     c = latest_complete_iteration(d.nodes, ckpt, runs(spark, tables_dir), run_id)
