@@ -72,7 +72,7 @@ def _line_stream(spark: SparkSession, source_dir: str, files_per_batch: int) ->
 
 
 def ingest_catalog_stream(
-    spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str, files_per_batch: int = 1
+    spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str, files_per_batch: int = 1000
 ) -> None:
     """Parse whatever new export files are in ``source_dir`` and append them to the catalog table."""
 
@@ -95,7 +95,7 @@ def score_cold_start_stream(
     model: DataFrame,
     table_dir: str,
     checkpoint_dir: str,
-    files_per_batch: int = 1,
+    files_per_batch: int = 1000,
     dim: int = DIM,
 ) -> None:
     """Score arriving products that have no model from their linked products' models.
@@ -150,7 +150,7 @@ def monitor_checkpoint_stream(
     table_dir: str,
     checkpoint_dir: str,
     watermark_s: float = 900.0,
-    files_per_batch: int = 1,
+    files_per_batch: int = 1000,
 ) -> None:
     """Keep per-(run, iteration, product) partial counts of arriving checkpoint rows.
 

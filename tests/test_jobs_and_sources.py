@@ -10,9 +10,11 @@ from linkreg.functions import fields as fx
 from linkreg.operators import checkpoints as ck
 from linkreg.operators import lasso
 from linkreg.operators import model as mdl
+from linkreg.operators import stats
 from linkreg.plans.checkpoint_reports import dedupe_checkpoints_from_tables
 from linkreg.plans.common import derive, output_dir
-from linkreg.sources.export_text import read_text_folds
+from linkreg.plans.training_jobs import resume_training_run, train_model_job
+from linkreg.sources.export_text import read_text_folds, write_field_lines
 from tests.sample_catalog import FOLD0, FOLD1, line_rows, sample_lines
 
 
@@ -74,3 +76,31 @@ def test_lasso_never_returns_an_unfinished_model(spark):
 
 def test_job_output_folder_does_not_depend_on_the_session(spark):
     assert output_dir(spark, "job") == f"{spark.conf.get('spark.checkpoint.dir')}/linkreg-output/job"
+
+
+def test_stopping_and_resuming_equals_an_unbroken_run(spark, tmp_path):
+    tables = str(tmp_path)
+    sample_lines(spark).write.parquet(f"{tables}/catalog_lines.parquet")
+    run = ("r1", 1, 0.1, 0.2, 0.002, 0.5, 0.0, 6, "exact", 3, None, "stopped")
+    spark.createDataFrame(
+        [run],
+        "run_id string, held_out_fold int, mu double, lam double, gain double, power double, epsilon double, max_iter int, "
+        "mode string, checkpoint_every int, started_at timestamp, status string",
+    ).write.parquet(f"{tables}/train_runs.parquet")
+    unbroken = {r["id"]: r["beta"] for r in train_model_job(spark, tables, "r1", f"{tables}/first").collect()}
+    saved = spark.read.parquet(f"{tables}/first/checkpoints/run_id=r1/iteration=3")
+    saved.selectExpr("'r1' as run_id", "3 as iteration", "product_id", "beta", "written_at").write.parquet(f"{tables}/model_checkpoints.parquet")
+    resumed = {r["id"]: r["beta"] for r in resume_training_run(spark, tables, "r1", f"{tables}/second").collect()}
+    assert unbroken.keys() == resumed.keys() and any(any(beta) for beta in resumed.values())
+    for key, beta in unbroken.items():
+        assert resumed[key] == pytest.approx(beta, rel=1e-9)
+
+
+def test_field_lines_are_numbered_per_fold(spark, tmp_path):
+    found = write_field_lines(sample_lines(spark), f"{tmp_path}/fields").where("field = 'salesrank' and fold = 1")
+    assert sorted((r["idx"], r["line"]) for r in found.collect()) == [(0, "  salesrank: 300000"), (1, "  salesrank: -1")]
+
+
+def test_approximate_percentiles_of_a_small_group_are_exact(spark):
+    records = spark.range(1, 101).selectExpr("'Book' as product_group", "id as sales_rank", "false as discontinued")
+    assert tuple(stats.rank_quantiles_approx(records).first()) == ("Book", 100, 25, 50, 75, 99)
