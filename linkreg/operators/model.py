@@ -201,11 +201,12 @@ def with_gradient(
     get zero link terms: the neighbour table is left-joined, not inner-joined. Without
     ``linked``, every ``lam`` is zero and the links are not read at all.
     """
-    terms = neighbor_terms(state.select("task", "id", "beta"), edges, any_exact, dim)
     if linked:
+        terms = neighbor_terms(state.select("task", "id", "beta"), edges, any_exact, dim)
         s = state.join(terms, ["task", "id"], "left")
     else:
-        s = state.select("*", *[F.lit(None).cast(f.dataType).alias(f.name) for f in terms.schema if f.name not in ("task", "id")])
+        none = {"n": F.lit(0), "s": vx.zeros(dim), "q": F.lit(0.0)}
+        s = state.select("*", *[value.alias(f"{name}_{side}") for side in ("out", "in") for name, value in none.items()])
     s = s.join(F.broadcast(params), "task")
     for name, expr in _gradient_steps(any_exact, dim):
         s = s.withColumn(name, expr)
