@@ -3,9 +3,10 @@
 The standard library's parser streams a page as events, which are gathered into lines: the text
 between two block tags. A line's ratio is its text length by its number of tags. The ratios are
 smoothed by a Gaussian, so that a short paragraph between long ones counts as content, and the lines
-above a threshold form clusters. The smallest part of the page that holds the heaviest cluster is
-the content region. Its lines are the main text, except for parts that say they are something
-else, such as menus, forms and comments.
+above a threshold form clusters. The content region is the article that holds the heaviest cluster.
+Without an article, it is the smallest part of the page that holds the cluster, widened as long as
+that adds headings or dense text rather than links. Its lines are the main text, except for parts
+that say they are something else, such as menus, forms and comments.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +28,7 @@ BLOCKS = frozenset(
 )
 #: Elements that can hold a content region.
 REGIONS = frozenset("article body div main section td".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: Elements without main text.
 SILENT = frozenset(
     "aside audio button canvas datalist dialog footer form head iframe menu nav noscript object script search select style svg"
@@ -45,26 +48,39 @@ SPREAD = 2.0
 
 @dataclass
 class Line:
-    """Text between block tags, with the regions it lies in, from the outermost on."""
+    """Text between block tags, with the innermost region it lies in."""
 
-    regions: tuple[int, ...]
+    region: int
+    heading: bool = False
     parts: list[str] = field(default_factory=list)
     tags: int = 1
+    linked: int = 0
     text: str = ""
 
 
+class Element(NamedTuple):
+    """An open element, with what holds for the text in it."""
+
+    name: str
+    silent: bool
+    region: int
+    linked: bool
+
+
 class _Lines(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, bool, tuple[int, ...]]] = []
-        self.lines: list[Line] = [Line(())]
-        self.count = 0
+        self.open: list[Element] = []
+        self.lines: list[Line] = [Line(0)]
+        #: The name of each region and the region around it; number 0 is the whole page.
+        self.regions: list[tuple[str, int]] = [("", 0)]
 
-    def _top(self) -> tuple[str, bool, tuple[int, ...]]:
-        return self.open[-1] if self.open else ("", False, ())
+    def _top(self) -> Element:
+        return self.open[-1] if self.open else Element("", False, 0, False)
 
     def _new_line(self) -> None:
-        self.lines.append(Line(self._top()[2]))
+        top = self._top()
+        self.lines.append(Line(top.region, top.name in HEADINGS))
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in VOID:
@@ -74,17 +90,18 @@ class _Lines(HTMLParser):
             elif tag == "br":
                 self.lines[-1].parts.append(" ")
             return
-        _, silent, regions = self._top()
+        _, silent, region, linked = self._top()
         if tag in SILENT:
             silent = True
         elif tag == "header":
-            silent = silent or not any(name == "article" for name, _, _ in self.open)
+            silent = silent or not any(element.name == "article" for element in self.open)
         elif tag not in ("html", "body", "main", "article"):
             silent = silent or _is_side(attrs)
         if tag in REGIONS:
-            self.count += 1
-            regions = (*regions, self.count)
-        self.open.append((tag, silent, regions))
+            self.regions.append((tag, region))
+            region = len(self.regions) - 1
+        linked = linked or tag == "a" and any(name == "href" for name, _ in attrs)
+        self.open.append(Element(tag, silent, region, linked))
         if tag in BLOCKS:
             self._new_line()
         self.lines[-1].tags += 1
@@ -92,7 +109,7 @@ class _Lines(HTMLParser):
     def handle_endtag(self, tag: str) -> None:
         self.lines[-1].tags += 1
         for at in range(len(self.open) - 1, -1, -1):
-            name = self.open[at][0]
+            name = self.open[at].name
             if name == tag:
                 del self.open[at:]
                 break
@@ -102,8 +119,10 @@ class _Lines(HTMLParser):
             self._new_line()
 
     def handle_data(self, data: str) -> None:
-        if not self._top()[1]:
+        top = self._top()
+        if not top.silent:
             self.lines[-1].parts.append(data)
+            self.lines[-1].linked += top.linked * len(data)
 
 
 def _is_side(attrs: list[tuple[str, str | None]]) -> bool:
@@ -136,23 +155,43 @@ def main_text(html: str | None) -> str:
     lines = [line for line in parser.lines if line.text]
     if not lines:
         return ""
-    ratios = smooth(np.array([len(line.text) / line.tags for line in lines]))
-    dense = ratios >= min(ratios.std(), ratios.mean())
-    edges = np.flatnonzero(np.diff(np.r_[False, dense, False]))
+    ratios = np.array([len(line.text) / line.tags for line in lines])
+    smoothed = smooth(ratios)
+    least = min(smoothed.std(), smoothed.mean())
+    edges = np.flatnonzero(np.diff(np.r_[False, smoothed >= least, False]))
     sizes = np.r_[0, np.cumsum([len(line.text) for line in lines])]
     first, last = max(zip(edges[::2].tolist(), edges[1::2].tolist(), strict=True), key=lambda c: sizes[c[1]] - sizes[c[0]])
-    region = _region(lines[first:last])
-    return " ".join(line.text for line in lines if region is None or region in line.regions)
-
-
-def _region(cluster: list[Line]) -> int | None:
-    """The innermost region that holds over half of a cluster's text."""
-    inside: dict[int, int] = {}
-    for line in cluster:
-        for region in line.regions:
-            inside[region] = inside.get(region, 0) + len(line.text)
-    half = sum(len(line.text) for line in cluster) / 2
-    return max((region for region, size in inside.items() if size > half), default=None)
+    inside = _content(parser.regions, lines, range(first, last), (ratios >= least).tolist())
+    return " ".join(line.text for line in lines if inside[line.region])
+
+
+def _content(regions: list[tuple[str, int]], lines: list[Line], cluster: range, dense: list[bool]) -> list[bool]:
+    """Whether each region is part of the content region, which holds over half of the cluster's text."""
+    clustered, size, linked, telling = ([0] * len(regions) for _ in range(4))
+    for at, line in enumerate(lines):
+        length = len(line.text)
+        clustered[line.region] += length * (at in cluster)
+        size[line.region] += length
+        linked[line.region] += min(line.linked, length)
+        telling[line.region] += length * (line.heading or dense[at])
+    half = sum(clustered) / 2
+    for counts in (clustered, size, linked, telling):
+        for region in range(len(regions) - 1, 0, -1):
+            counts[regions[region][1]] += counts[region]
+    chosen = max(region for region, inside in enumerate(clustered) if inside > half)
+    around = [chosen]
+    while around[-1]:
+        around.append(regions[around[-1]][1])
+    if articles := [region for region in around if regions[region][0] == "article"]:
+        chosen = articles[-1]
+    else:
+        for region in around:
+            if telling[region] > telling[chosen] and 2 * (linked[region] - linked[chosen]) <= size[region] - size[chosen]:
+                chosen = region
+    inside = [False] * len(regions)
+    for region, (_, outer) in enumerate(regions):
+        inside[region] = region == chosen or inside[outer]
+    return inside
 
 
 def main_text_of(html: Column) -> Column:

@@ -133,6 +133,18 @@ def test_main_text_leaves_the_rest_of_the_page_out(spark):
     assert found == {1: "Head First & longest paragraph of the article, with bold words. More. Short.", 2: "", 3: "", 4: "deep"}
 
 
+def test_main_text_of_uneven_parts_is_whole():
+    r = random.Random(6)
+    short, long = sentence(r, 40), sentence(r, 300)
+    links = "<div><ul>" + "<li><a href='/x'>Elsewhere</a></li>" * 20 + "</ul></div>"
+    for page in (
+        "<article><h1>Title</h1><div>{}</div><div>{}</div></article>",
+        "<main><section><h1>Title</h1><p>{}</p></section><section><div>{}</div></section></main>",
+        "<div><h1>Title</h1><table><tr><td>{}</td><td>{}</td></tr></table></div>",
+    ):
+        assert main_text.main_text(f"<body>{links}{page.format(short, long)}{links}</body>") == f"Title {short} {long}"
+
+
 def test_languages_of_unseen_texts(spark):
     r = random.Random(2)
     letters = {"aa": "abcde", "bb": "vwxyé"}
