@@ -6,7 +6,8 @@ smoothed by a Gaussian, so that a short paragraph between long ones counts as co
 above a threshold form clusters. The content region is the article that holds the heaviest cluster.
 Without an article, it is the smallest part of the page that holds the cluster, widened as long as
 that adds headings or dense text rather than links. Its lines are the main text, except for parts
-that say they are something else, such as menus, forms and comments.
+that say they are something else, such as menus, forms and comments. What a form, or a word in a
+class, id or role, says is ignored if the element holds most of the page's dense text or its article.
 """
 
 from __future__ import annotations
@@ -31,7 +32,7 @@ REGIONS = frozenset("article body div main section td".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: Elements without main text.
 SILENT = frozenset(
-    "aside audio button canvas datalist dialog footer form head iframe menu nav noscript object script search select style svg"
+    "aside audio button canvas datalist dialog footer head iframe menu nav noscript object script search select style svg"
     " template textarea title video".split()
 )
 #: Elements without an end tag.
@@ -43,6 +44,11 @@ SIDE_WORDS = frozenset(
     " popup promo promoted related reply replies respond search share sharing sidebar signup social sponsor sponsored subscribe"
     " toolbar widget".split()
 )
+#: Those of them that mark texts of their own, which may be longer than the main text.
+OTHER_TEXTS = frozenset(
+    "ad ads advert adverts advertisement comment comments consent contentinfo cookie cookies disclaimer footer modal newsletter popup"
+    " promo promoted related replies reply respond sponsor sponsored".split()
+)
 SPREAD = 2.0
 
 
@@ -52,11 +58,17 @@ class Line:
 
     region: int
     heading: bool = False
-    parts: list[str] = field(default_factory=list)
+    parts: list[tuple[str, int, bool]] = field(default_factory=list)
     tags: int = 1
     linked: int = 0
     text: str = ""
 
+    def join(self, left_out: list[bool]) -> None:
+        """Set the text to that of all parts whose mark is not left out."""
+        parts = [part for part in self.parts if not left_out[part[1]]]
+        self.text = " ".join("".join(text for text, _, _ in parts).split())
+        self.linked = sum(len(text) for text, _, linked in parts if linked)
+
 
 class Element(NamedTuple):
     """An open element, with what holds for the text in it."""
@@ -65,6 +77,15 @@ class Element(NamedTuple):
     silent: bool
     region: int
     linked: bool
+    mark: int
+
+
+class Mark(NamedTuple):
+    """An element that says it is something other than main text."""
+
+    other_text: bool
+    outer: int
+    in_article: bool
 
 
 class _Lines(HTMLParser):
@@ -74,9 +95,14 @@ class _Lines(HTMLParser):
         self.lines: list[Line] = [Line(0)]
         #: The name of each region and the region around it; number 0 is the whole page.
         self.regions: list[tuple[str, int]] = [("", 0)]
+        #: Number 0 stands for no mark.
+        self.marks: list[Mark] = [Mark(False, 0, False)]
+        #: The marks around each main element and outermost article.
+        self.mains: list[int] = []
+        self.articles: list[int] = []
 
     def _top(self) -> Element:
-        return self.open[-1] if self.open else Element("", False, 0, False)
+        return self.open[-1] if self.open else Element("", False, 0, False, 0)
 
     def _new_line(self) -> None:
         top = self._top()
@@ -88,20 +114,31 @@ class _Lines(HTMLParser):
             if tag == "hr":
                 self._new_line()
             elif tag == "br":
-                self.lines[-1].parts.append(" ")
+                self.lines[-1].parts.append((" ", 0, False))
             return
-        _, silent, region, linked = self._top()
-        if tag in SILENT:
+        _, silent, region, linked, mark = self._top()
+        if tag in SILENT or any(name == "hidden" for name, _ in attrs):
             silent = True
         elif tag == "header":
             silent = silent or not any(element.name == "article" for element in self.open)
-        elif tag not in ("html", "body", "main", "article"):
-            silent = silent or _is_side(attrs)
+        if silent:
+            pass
+        elif tag == "main":
+            self.mains.append(mark)
+        elif tag == "article":
+            if not any(element.name == "article" for element in self.open):
+                self.articles.append(mark)
+        elif tag not in ("html", "body"):
+            words = _side_words(tag, attrs)
+            if words or tag == "form":
+                in_article = any(element.name in ("article", "main") for element in self.open)
+                self.marks.append(Mark(self.marks[mark].other_text or not words.isdisjoint(OTHER_TEXTS), mark, in_article))
+                mark = len(self.marks) - 1
         if tag in REGIONS:
             self.regions.append((tag, region))
             region = len(self.regions) - 1
         linked = linked or tag == "a" and any(name == "href" for name, _ in attrs)
-        self.open.append(Element(tag, silent, region, linked))
+        self.open.append(Element(tag, silent, region, linked, mark))
         if tag in BLOCKS:
             self._new_line()
         self.lines[-1].tags += 1
@@ -121,18 +158,69 @@ class _Lines(HTMLParser):
     def handle_data(self, data: str) -> None:
         top = self._top()
         if not top.silent:
-            self.lines[-1].parts.append(data)
-            self.lines[-1].linked += top.linked * len(data)
+            self.lines[-1].parts.append((data, top.mark, top.linked))
 
 
-def _is_side(attrs: list[tuple[str, str | None]]) -> bool:
+def _side_words(tag: str, attrs: list[tuple[str, str | None]]) -> set[str]:
+    """The words that mark an element as something other than main text.
+
+    Headings and sections have ids made from their titles: a heading's id says nothing, and a section's only as a whole.
+    """
+    found: set[str] = set()
     for name, value in attrs:
-        if name == "hidden":
-            return True
-        if name in ("class", "id", "role") and value:
-            if not SIDE_WORDS.isdisjoint(value.lower().replace("-", " ").replace("_", " ").split()):
-                return True
-    return False
+        if name in ("class", "id", "role") and value and not (name == "id" and tag in HEADINGS):
+            value = value.lower()
+            if name != "id" or tag != "section":
+                value = value.replace("-", " ").replace("_", " ")
+            found |= SIDE_WORDS.intersection(value.split())
+    return found
+
+
+def _left_out(page: _Lines) -> list[bool]:
+    """Whether the text under each mark is left out.
+
+    A mark is ignored around the page's only article or main element, or if it holds most of the dense text and no
+    article lies elsewhere. A text of its own also needs next to no other text beside it.
+    """
+    marks = page.marks
+    articles = page.mains or [mark for mark in page.articles if not marks[mark].other_text]
+    around = [0] * len(marks)
+    for mark in articles:
+        around[mark] += 1
+    _add_up(around, [mark.outer for mark in marks])
+    holding = [bool(articles) and count == len(articles) for count in around]
+    if not any(holding[1:]) and all(articles and not mark.in_article for mark in marks[1:]):
+        return [False] + [True] * (len(marks) - 1)
+
+    for line in page.lines:
+        line.join([False] * len(marks))
+    lines = [line for line in page.lines if line.text]
+    dense_text, plain_text = [0] * len(marks), [0] * len(marks)
+    for line, dense in zip(lines, _dense(lines)[0].tolist() if lines else [], strict=True):
+        for text, mark, linked in line.parts:
+            size = len(text.strip())
+            dense_text[mark] += size * (dense and not marks[mark].other_text)
+            plain_text[mark] += size * (not linked and not line.heading)
+    inside, whole = dense_text.copy(), plain_text.copy()
+    for sizes in (inside, whole):
+        _add_up(sizes, [mark.outer for mark in marks])
+
+    left_out = [False] * len(marks)
+    for number, mark in enumerate(marks[1:], 1):
+        most = 2 * inside[number] > inside[0] and not mark.other_text
+        sole = holding[number] and (page.mains or len(articles) == 1)
+        left_out[number] = left_out[mark.outer] or not (sole or most and (holding[number] or mark.in_article or not articles))
+    rest = sum(size for size, out in zip(plain_text, left_out, strict=True) if not out)
+    for number, mark in enumerate(marks[1:], 1):
+        if mark.other_text and left_out[number] and (mark.in_article or not articles):
+            left_out[number] = left_out[mark.outer] or whole[number] <= 20 * rest
+    return left_out
+
+
+def _add_up(counts: list[int], outer: list[int]) -> None:
+    """Add the count of each part to that of the part around it, which has a smaller number."""
+    for part in range(len(counts) - 1, 0, -1):
+        counts[outer[part]] += counts[part]
 
 
 def smooth(ratios: np.ndarray, spread: float = SPREAD) -> np.ndarray:
@@ -142,6 +230,14 @@ def smooth(ratios: np.ndarray, spread: float = SPREAD) -> np.ndarray:
     return np.convolve(np.pad(ratios, reach, mode="edge"), weights / weights.sum(), mode="valid")
 
 
+def _dense(lines: list[Line]) -> tuple[np.ndarray, np.ndarray]:
+    """Whether the ratio of each line reaches the threshold: smoothed, and on its own."""
+    ratios = np.array([len(line.text) / line.tags for line in lines])
+    smoothed = smooth(ratios)
+    least = min(smoothed.std(), smoothed.mean())
+    return smoothed >= least, ratios >= least
+
+
 def main_text(html: str | None) -> str:
     """The main text of one page: its lines joined by spaces, white space runs as one space.
 
@@ -150,18 +246,17 @@ def main_text(html: str | None) -> str:
     parser = _Lines()
     parser.feed(html or "")
     parser.close()
+    left_out = _left_out(parser)
     for line in parser.lines:
-        line.text = " ".join("".join(line.parts).split())
+        line.join(left_out)
     lines = [line for line in parser.lines if line.text]
     if not lines:
         return ""
-    ratios = np.array([len(line.text) / line.tags for line in lines])
-    smoothed = smooth(ratios)
-    least = min(smoothed.std(), smoothed.mean())
-    edges = np.flatnonzero(np.diff(np.r_[False, smoothed >= least, False]))
+    dense, alone = _dense(lines)
+    edges = np.flatnonzero(np.diff(np.r_[False, dense, False]))
     sizes = np.r_[0, np.cumsum([len(line.text) for line in lines])]
     first, last = max(zip(edges[::2].tolist(), edges[1::2].tolist(), strict=True), key=lambda c: sizes[c[1]] - sizes[c[0]])
-    inside = _content(parser.regions, lines, range(first, last), (ratios >= least).tolist())
+    inside = _content(parser.regions, lines, range(first, last), alone.tolist())
     return " ".join(line.text for line in lines if inside[line.region])
 
 
@@ -176,8 +271,7 @@ def _content(regions: list[tuple[str, int]], lines: list[Line], cluster: range,
         telling[line.region] += length * (line.heading or dense[at])
     half = sum(clustered) / 2
     for counts in (clustered, size, linked, telling):
-        for region in range(len(regions) - 1, 0, -1):
-            counts[regions[region][1]] += counts[region]
+        _add_up(counts, [outer for _, outer in regions])
     chosen = max(region for region, inside in enumerate(clustered) if inside > half)
     around = [chosen]
     while around[-1]:

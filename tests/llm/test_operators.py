@@ -145,6 +145,20 @@ def test_main_text_of_uneven_parts_is_whole():
         assert main_text.main_text(f"<body>{links}{page.format(short, long)}{links}</body>") == f"Title {short} {long}"
 
 
+def test_side_words_do_not_silence_the_main_text():
+    r = random.Random(7)
+    first, second, aside = sentence(r, 40), sentence(r, 200), sentence(r, 30)
+    text = f"<h1>Title</h1><p>{first}</p><p>{second}</p>"
+    for page in (
+        f"<div class='layout has-sidebar'>{text}<div class='sidebar'>{aside}</div></div>",
+        f"<form>{text}<div class='footer'>{aside}</div></form>",
+        f"<article><section id='social-policy'><h2 id='form-and-function'>Title</h2><p>{first}</p></section><p>{second}</p></article>",
+        f"<article>{text}</article><div class='comments'>{aside * 20}</div>",
+        f"<div>{text}</div><div class='comments'>{aside * 20}</div>",
+    ):
+        assert main_text.main_text(f"<body>{page}</body>") == f"Title {first} {second}"
+
+
 def test_languages_of_unseen_texts(spark):
     r = random.Random(2)
     letters = {"aa": "abcde", "bb": "vwxyé"}
