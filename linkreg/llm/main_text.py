@@ -12,6 +12,7 @@ class, id or role, says is ignored if the element holds most of the page's dense
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
@@ -37,6 +38,24 @@ SILENT = frozenset(
 )
 #: Elements without an end tag.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+#: Elements that may stand in a head.
+HEAD_PARTS = frozenset("base link meta noscript script style template title".split())
+#: Elements whose end tag may be left out, with the elements that keep an outer one of them open.
+CELL = SILENT | {"caption", "table", "td", "th"}
+WITHIN = {
+    "p": CELL,
+    "li": CELL | {"menu", "ol", "ul"},
+    **dict.fromkeys(("dd", "dt"), CELL | {"dl"}),
+    **dict.fromkeys(("tbody", "td", "tfoot", "th", "thead", "tr"), frozenset(["table", "template"])),
+}
+#: The open elements that a start tag ends; any other block ends a paragraph.
+ENDS = {
+    "li": ("li", "p"),
+    **dict.fromkeys(("dd", "dt"), ("dd", "dt", "p")),
+    **dict.fromkeys(("td", "th"), ("td", "th")),
+    "tr": ("tr", "td", "th"),
+    **dict.fromkeys(("tbody", "tfoot", "thead"), ("tbody", "tfoot", "thead", "tr", "td", "th")),
+}
 #: Words in a class, id or role that mark something other than main text.
 SIDE_WORDS = frozenset(
     "ad ads advert adverts advertisement alert banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie"
@@ -92,6 +111,7 @@ class _Lines(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.open: list[Element] = []
+        self.names: defaultdict[str, int] = defaultdict(int)
         self.lines: list[Line] = [Line(0)]
         #: The name of each region and the region around it; number 0 is the whole page.
         self.regions: list[tuple[str, int]] = [("", 0)]
@@ -108,7 +128,28 @@ class _Lines(HTMLParser):
         top = self._top()
         self.lines.append(Line(top.region, top.name in HEADINGS))
 
+    def _close(self, at: int) -> None:
+        for element in self.open[at:]:
+            self.names[element.name] -= 1
+        del self.open[at:]
+
+    def _end(self, names: tuple[str, ...]) -> None:
+        """Close the open elements of these names, as far as nothing around the place keeps them open."""
+        for name in names:
+            if not self.names[name]:
+                continue
+            for at in range(len(self.open) - 1, -1, -1):
+                if self.open[at].name == name:
+                    self._close(at)
+                    break
+                if self.open[at].name in WITHIN[name]:
+                    break
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if self._top().name == "head" and tag not in HEAD_PARTS:
+            self._close(-1)
+        if tag in BLOCKS:
+            self._end(ENDS.get(tag, ("p",)))
         if tag in VOID:
             self.lines[-1].tags += 1
             if tag == "hr":
@@ -120,18 +161,18 @@ class _Lines(HTMLParser):
         if tag in SILENT or any(name == "hidden" for name, _ in attrs):
             silent = True
         elif tag == "header":
-            silent = silent or not any(element.name == "article" for element in self.open)
+            silent = silent or not self.names["article"]
         if silent:
             pass
         elif tag == "main":
             self.mains.append(mark)
         elif tag == "article":
-            if not any(element.name == "article" for element in self.open):
+            if not self.names["article"]:
                 self.articles.append(mark)
         elif tag not in ("html", "body"):
             words = _side_words(tag, attrs)
             if words or tag == "form":
-                in_article = any(element.name in ("article", "main") for element in self.open)
+                in_article = self.names["article"] + self.names["main"] > 0
                 self.marks.append(Mark(self.marks[mark].other_text or not words.isdisjoint(OTHER_TEXTS), mark, in_article))
                 mark = len(self.marks) - 1
         if tag in REGIONS:
@@ -139,18 +180,19 @@ class _Lines(HTMLParser):
             region = len(self.regions) - 1
         linked = linked or tag == "a" and any(name == "href" for name, _ in attrs)
         self.open.append(Element(tag, silent, region, linked, mark))
+        self.names[tag] += 1
         if tag in BLOCKS:
             self._new_line()
         self.lines[-1].tags += 1
 
     def handle_endtag(self, tag: str) -> None:
         self.lines[-1].tags += 1
-        for at in range(len(self.open) - 1, -1, -1):
+        for at in range(len(self.open) - 1 if self.names[tag] else -1, -1, -1):
             name = self.open[at].name
             if name == tag:
-                del self.open[at:]
+                self._close(at)
                 break
-            if name in REGIONS and tag not in BLOCKS or name in SILENT and tag not in ("body", "html"):
+            if name in WITHIN.get(tag, ()) or name in REGIONS and tag not in BLOCKS or name in SILENT and tag not in ("body", "html"):
                 break
         if tag in BLOCKS:
             self._new_line()

@@ -159,6 +159,23 @@ def test_side_words_do_not_silence_the_main_text():
         assert main_text.main_text(f"<body>{page}</body>") == f"Title {first} {second}"
 
 
+def test_silence_ends_where_an_end_tag_is_left_out():
+    r = random.Random(8)
+    first, second = sentence(r, 40), sentence(r, 100)
+    for page in (
+        "<article><p class='notice'>Note<p>{}<p>{}</article>",
+        "<article><p class='notice'>Note<div>{}</div><p>{}</article>",
+        "<article><ul><li class='ad'>Note<li>{}<li>{}</ul></article>",
+        "<article><dl><dt class='ad'>Note<dd>{}<dd>{}</dl></article>",
+        "<article><table><tr class='ad'><td>Note<tr><td class='ad'>Note<td>{}<td>{}</table></article>",
+        "<head><title>Note</title><body><p>{}<p>{}",
+    ):
+        assert main_text.main_text(page.format(first, second)) == f"{first} {second}"
+    nested = "<ul><li>{}<ul><li class='ad'>Note</ul><li>{}</ul>"
+    assert main_text.main_text(nested.format(first, second)) == f"{first} {second}"
+    assert main_text.main_text(f"<p>{first}<video><p>Note</p></video></p><p>{second}</p>") == f"{first} {second}"
+
+
 def test_languages_of_unseen_texts(spark):
     r = random.Random(2)
     letters = {"aa": "abcde", "bb": "vwxyé"}
