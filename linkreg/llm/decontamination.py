@@ -9,6 +9,9 @@ every passage queries the index by block-max WAND: an item is only scored if the
 the lists, and then of the blocks that may hold it, can reach the threshold together. All items above the
 threshold are then compared with the passage word by word: question, answer and runs of five words.
 
+In scripts without spaces, each character counts as a word. Items of one or two words have no such run
+and are found as exact phrases.
+
 A large set of items is dealt into several indexes, each of bounded size.
 """
 
@@ -34,13 +37,22 @@ LEAST_SCORE, LEAST_OVERLAP, LEAST_PART = 0.5, 0.8, 0.5
 LEAK = "array<struct<item:long,score:double,overlap:double,question_overlap:double,answer_overlap:double>>"
 
 
+#: Characters of scripts without spaces: Thai, Lao, Tibetan, Burmese, Khmer, kana and Chinese characters.
+UNSPACED = re.compile("[\u0e00-\u0fff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u31f0-\u31ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
+
+
+def cut_words(text: str) -> list[str]:
+    """The words of a text as they stand in it."""
+    return text.split() if text.isascii() else UNSPACED.sub(r" \g<0> ", text).split()
+
+
 def plain_word(word: str) -> str:
     """A word in lower case without punctuation; empty if nothing else is in it."""
     return re.sub(r"[\W_]+", "", word.lower())
 
 
 def plain_words(text: str) -> list[str]:
-    return [plain for word in text.split() if (plain := plain_word(word))]
+    return [plain for word in cut_words(text) if (plain := plain_word(word))]
 
 
 def question_and_answer(text: str) -> tuple[str, str]:
@@ -81,17 +93,20 @@ class ItemIndex:
     parts: list[tuple[list[int], set[int], set[int]]]
     stride: int
     block_highest: list[list[float]] = field(default_factory=list)
+    phrases: dict[tuple[int, ...], list[int]] = field(default_factory=dict)
 
     @classmethod
     def build(cls, rows: Sequence[tuple[int | None, str]], frequency: dict[str, int], total: int, mean_words: float) -> ItemIndex:
         """``frequency`` says how many of all ``total`` items have a term, joined by spaces."""
         known: dict[str, int] = {}
-        postings, parts = [], []
+        postings, parts, phrases = [], [], {}
         for item, (_, text) in enumerate(rows):
             words = plain_words(text)
             numbers = [known.setdefault(w, len(known) + 1) for w in words]
             sides = tuple({known[w] for w in plain_words(side) if w in known} for side in question_and_answer(text))
             parts.append((numbers, *sides))
+            if len(numbers) < TERM_WORDS:
+                phrases.setdefault(tuple(numbers), []).append(item)
             weights = {}
             for term, times in Counter(zip(*(words[i:] for i in range(TERM_WORDS)), strict=False)).items():
                 seen = frequency[" ".join(term)]
@@ -109,7 +124,7 @@ class ItemIndex:
         blocks = [[max(weights[at : min(at + BLOCK, end)]) for at in range(start, end, BLOCK)] for start, end in zip(bounds, bounds[1:], strict=False)]
         return cls(
             [i for i, _ in rows], known, terms, bounds, items, weights, np.array([max(b) for b in blocks]), parts,
-            max([64, *(len(numbers) for numbers, _, _ in parts)]), blocks,
+            max([64, *(len(numbers) for numbers, _, _ in parts)]), blocks, phrases,
         )
 
     def search(self, terms: Sequence[int], least: float) -> dict[int, float]:
@@ -180,19 +195,40 @@ class LeakFinder:
         self.index, self.numbers = index, _Numbers(index.known)
         self.maybe = np.zeros(1 << 22, bool)
         self.maybe[index.terms % len(self.maybe)] = True
+        self.phrases = {
+            size: np.array(sorted(self._phrase_key(np.array(phrase)) for phrase in index.phrases if len(phrase) == size), np.int64)
+            for size in range(1, TERM_WORDS)
+        }
+
+    def _phrase_key(self, numbers: Sequence[np.ndarray]) -> np.ndarray:
+        return _keys(numbers, len(self.index.known) + 1)
+
+    def _find_phrases(self, words: np.ndarray, owner: np.ndarray, found: list[dict[int, dict]]) -> None:
+        """Add the items of one or two words that stand in the texts."""
+        for size, phrases in self.phrases.items():
+            if not len(phrases) or len(words) < size:
+                continue
+            runs = [words[i : len(words) - size + 1 + i] for i in range(size)]
+            whole = np.all([run > 0 for run in runs], axis=0) & (owner[: len(runs[0])] == owner[size - 1 :])
+            at = np.flatnonzero(whole)
+            at = at[np.isin(self._phrase_key([run[at] for run in runs]), phrases)]
+            for text, *phrase in np.unique(np.stack([owner[at], *(run[at] for run in runs)]), axis=1).T.tolist():
+                for item in self.index.phrases[tuple(phrase)]:
+                    found[text][item] = {"item": self.index.ids[item], "score": 1.0, "overlap": 1.0, "question_overlap": 1.0, "answer_overlap": 1.0}
 
     def __call__(self, texts: Sequence[str | None]) -> list[list[dict]]:
         index, stride = self.index, self.index.stride
         if len(self.numbers) > 750_000:
             self.numbers.clear()
         found: list[dict[int, dict]] = [{} for _ in texts]
-        cut = [text.split() if text else [] for text in texts]
+        cut = [cut_words(text) if text else [] for text in texts]
         sizes = np.fromiter(map(len, cut), np.int64, len(cut))
         words = np.fromiter(map(self.numbers.__getitem__, (w for part in cut for w in part)), np.int64, int(sizes.sum()))
         owner = np.repeat(np.arange(len(cut)), sizes)[words >= 0]
         words = words[words >= 0]
+        self._find_phrases(words, owner, found)
         if len(words) < TERM_WORDS or not len(index.terms):
-            return [[] for _ in texts]
+            return [list(leaks.values()) for leaks in found]
         known = (words[:-2] > 0) & (words[1:-1] > 0) & (words[2:] > 0) & (owner[:-2] == owner[2:])
         at = np.flatnonzero(known)
         keys = _keys([words[at], words[at + 1], words[at + 2]], len(index.known) + 1)
@@ -202,7 +238,7 @@ class LeakFinder:
         hit = index.terms[terms] == keys
         at, terms = at[hit], terms[hit]
         if not len(at):
-            return [[] for _ in texts]
+            return [list(leaks.values()) for leaks in found]
         ends = np.cumsum(np.bincount(owner, minlength=len(texts)))
         begins = np.r_[0, ends[:-1]]
         passage = (at - begins[owner[at]]) // stride
@@ -230,8 +266,8 @@ class LeakFinder:
 def item_indexes(items: DataFrame, chars: int = CHARS_PER_INDEX) -> Iterator[ItemIndex]:
     """Index ``items`` (item_id, text), about ``chars`` characters at a time.
 
-    Repeated rows count once. Items under three words occur anywhere by chance; they and null texts are left out.
-    Term frequencies are those among all items.
+    Repeated rows count once. Null texts and those without a word are left out. Term frequencies are those
+    among all items of three words or more.
     """
 
     @F.arrow_udf("array<string>")
@@ -240,13 +276,15 @@ def item_indexes(items: DataFrame, chars: int = CHARS_PER_INDEX) -> Iterator[Ite
 
     worded = (
         items.where("text is not null").select("item_id", "text").distinct()
-        .withColumn("words", words_of("text")).where(F.size("words") >= TERM_WORDS)
+        .withColumn("words", words_of("text")).where(F.size("words") > 0)
     )
-    total = worded.agg(F.count("*").alias("items"), F.avg(F.size("words")).alias("words"), F.sum(F.length("text")).alias("chars")).first()
-    if not total["items"]:
+    long = worded.where(F.size("words") >= TERM_WORDS)
+    words = F.when(F.size("words") >= TERM_WORDS, F.size("words"))
+    total = worded.agg(F.count("*").alias("all"), F.count(words).alias("items"), F.avg(words).alias("words"), F.sum(F.length("text")).alias("chars")).first()
+    if not total["all"]:
         return
     shards = -(-total["chars"] // chars)
-    terms = worded.select(
+    terms = long.select(
         F.pmod(F.xxhash64("item_id", "text"), F.lit(shards)).alias("shard"),
         F.explode(F.array_distinct(F.transform(F.sequence(F.lit(1), F.size("words") - TERM_WORDS + 1), lambda i: F.array_join(F.slice("words", i, TERM_WORDS), " ")))).alias("term"),
     )

@@ -252,6 +252,17 @@ def test_leaks_equal_comparing_all_items_with_all_texts(spark):
     assert decontamination.find_leaks(table, item_table.limit(0)).count() == 0
 
 
+def test_short_items_and_scripts_without_spaces_are_found(spark):
+    items = [(1, "水在什么温度下沸腾？一百度"), (2, "Mount Everest"), (3, "Photosynthesis!"), (4, "น้ำเดือดที่อุณหภูมิเท่าไร"), (5, "...")]
+    docs = [
+        (1, "大家好。水在什么温度下沸腾？一百度。谢谢"), (2, "They climbed mount everest, at last"), (3, "photosynthesis"), (4, "ถามว่าน้ำเดือดที่อุณหภูมิเท่าไรครับ"),
+        (5, "Mount the Everest 水在 ..."), (6, "on the mount"), (7, "everest"),
+    ]
+    table, item_table = docs_of(spark, docs), spark.createDataFrame(items, "item_id long, text string")
+    assert sorted(tuple(row)[:2] for row in decontamination.find_leaks(table, item_table).collect()) == [(n, n) for n in range(1, 5)]
+    assert {row["doc_id"] for row in decontamination.drop_leaks(table, item_table.where("item_id in (2, 3)")).collect()} == {1, 4, 5, 6, 7}
+
+
 def test_block_max_wand_finds_all_items_above_the_threshold():
     r = random.Random(5)
     rows = [(n, " ".join(r.choices("abc", k=12))) for n in range(200)]
