@@ -20,7 +20,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkreg.operators.components import connected_components
@@ -112,13 +112,19 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4,
 
     More ``groups`` make more, smaller cells: 6 suit up to some ten million distinct fingerprints.
     """
+    found = _grouped(docs.select("doc_id", "text"), shingle_words, max_bits, groups)
+    return found.select("doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def _grouped(docs: DataFrame, shingle_words: int, max_bits: int, groups: int = 6) -> DataFrame:
+    """``docs`` with ``print`` and ``component_id`` in place of the text."""
     work = new_work_dir(docs.sparkSession, "near-duplicates")
 
     @F.pandas_udf("long")
     def prints(texts: pd.Series) -> pd.Series:
         return pd.Series(np.array([fingerprint(t, shingle_words) for t in texts], dtype=np.uint64).view(np.int64))
 
-    rows = materialize(docs.select("doc_id", prints("text").alias("print")), f"{work}/prints")
+    rows = materialize(docs.select(*(c for c in docs.columns if c != "text"), prints("text").alias("print")), f"{work}/prints")
     distinct = rows.where("doc_id is not null").groupBy("print").agg(F.min("doc_id").alias("id"))
     masks = _cell_masks(max_bits, groups)
 
@@ -158,13 +164,23 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4,
     groups_of = materialize(
         distinct.join(reached, "id", "left").select("print", F.coalesce("component", "id").alias("component_id")), f"{work}/groups"
     )
-    return rows.join(groups_of, "print", "left").select(
-        "doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id"
-    )
+    return rows.join(groups_of, "print", "left")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
-    """The rows of ``docs`` whose doc_id is the smallest of its group; rows without a doc_id stay."""
-    found = near_duplicates(docs, shingle_words, max_bits)
-    dropped = found.where("component_id < doc_id").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """One row of each group of near copies, with the smallest doc_id; rows without a doc_id stay.
+
+    Texts that share a doc_id are told apart.
+    """
+    text_key = F.xxhash64("text").alias("text_key")
+    found = _grouped(docs.select("doc_id", "text", text_key), shingle_words, max_bits).where("doc_id is not null")
+    texts = found.groupBy("doc_id", "text_key").agg(F.min("component_id").alias("component_id"), F.count("*").alias("copies"))
+    first = F.min(F.when(F.col("component_id") == F.col("doc_id"), F.col("text_key"))).over(Window.partitionBy("doc_id"))
+    stays = (F.col("component_id") == F.col("doc_id")) & (F.col("text_key") == first)
+    changed = materialize(
+        texts.select("doc_id", "text_key", "copies", stays.alias("stays")).where("not stays or copies > 1"),
+        f"{new_work_dir(docs.sparkSession, 'near-copies')}/changed",
+    )
+    keyed, key = docs.select("*", text_key), ["doc_id", "text_key"]
+    repeated = keyed.join(changed.where("stays").select(key), key, "left_semi").dropDuplicates(key)
+    return keyed.join(changed.select(key), key, "left_anti").unionByName(repeated).select(docs.columns)

@@ -85,6 +85,17 @@ def test_near_duplicates_equal_comparing_all_pairs(spark, texts):
     assert sorted(map(repr, map(tuple, found))) == sorted(map(repr, expected))
 
 
+def test_dropping_near_copies_keeps_one_row_of_each_group(spark):
+    r = random.Random(9)
+    copied, clean, other = (sentence(r, 60) for _ in range(3))
+    rows = [(1, copied), (2, copied.replace(" ", "  ")), (2, clean), (3, other), (3, other), (3, other.upper()), (None, copied)]
+    docs = docs_of(spark, rows)
+    kept = simhash.drop_near_duplicates(docs)
+    assert kept.columns == docs.columns
+    found = [(row["doc_id"], lower(row["text"])) for row in kept.collect()]
+    assert sorted(found, key=repr) == sorted([(1, lower(copied)), (2, lower(clean)), (3, lower(other)), (None, lower(copied))], key=repr)
+
+
 def test_crowded_cells_lose_no_link():
     """Many fingerprints in one cell link up as they do when all pairs are compared."""
     r = np.random.default_rng(0)
