@@ -1,6 +1,6 @@
 """The operators with production parameters, applied to the tables of a folder.
 
-Each function takes ``(spark, tables_dir)`` and reads ``documents``, ``pages`` or ``benchmark`` there.
+Each function takes ``(spark, tables_dir)`` and reads ``documents``, ``embeddings``, ``pages`` or ``benchmark`` there.
 """
 
 from __future__ import annotations
@@ -10,10 +10,22 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkreg.llm import decontamination, exact_dedup, language, main_text, pieces, quality, simhash, token_files
+from linkreg.llm import (
+    byte_pairs,
+    decontamination,
+    exact_dedup,
+    importance,
+    language,
+    main_text,
+    pieces,
+    quality,
+    simhash,
+    token_files,
+    whitening,
+)
 from linkreg.session import new_work_dir
 
-PIECE_MODEL, BYTE_TOKENIZER = "piece_bpe_32k.model", "byte_bpe_50k.json"
+PIECE_MODEL, BYTE_TOKENIZER, BYTE_RANKS = "piece_bpe_32k.model", "byte_bpe_50k.json", "byte_bpe_multi_50k.tiktoken"
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -71,3 +83,21 @@ def document_token_checksums(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = new_work_dir(spark, "token-files")
     manifest = token_files.write_token_files(_table(spark, tables_dir, "documents"), tokenizer_path(BYTE_TOKENIZER), folder)
     return token_files.document_checksums(token_files.read_token_files(manifest))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding's projections on the first eight principal components, scaled to unit variance."""
+    return whitening.whiten_embeddings(_table(spark, tables_dir, "embeddings"), components=8)
+
+
+def resampled_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Draw a tenth of the documents, with better chances for those that resemble the benchmark texts."""
+    docs, target = _table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark")
+    return importance.resample_documents(docs, target, percent=10, least_words=20, buckets=10_000)
+
+
+def document_byte_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Encode every document by byte-level BPE, decode the ids and return digests of both."""
+    vocabulary = byte_pairs.BytePairs.read(tokenizer_path(BYTE_RANKS))
+    encoded = byte_pairs.encode_texts(_table(spark, tables_dir, "documents"), vocabulary)
+    return byte_pairs.encoding_digests(byte_pairs.decode_ids(encoded, vocabulary))

@@ -16,7 +16,19 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from linkreg.llm import chat, decontamination, exact_dedup, language, main_text, pieces, quality, queries, simhash, token_files, url_rules
+from linkreg.llm import (
+    chat,
+    decontamination,
+    exact_dedup,
+    language,
+    main_text,
+    pieces,
+    quality,
+    queries,
+    simhash,
+    token_files,
+    url_rules,
+)
 
 DOCS = "doc_id long, text string, lang string, key string, row string"
 SYLLABLES = "ba ko mi tu re la so ne di pu ga ve".split()
