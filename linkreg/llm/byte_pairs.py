@@ -27,12 +27,11 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkreg.llm.token_files import FIRST, split_words
-from linkreg.llm.word_ids import WordIds
+from linkreg.llm.word_ids import WordIds, split_mark
 
 #: The split pattern that the rank files were made with.
 PATTERN = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
-TEXTS_AT_ONCE = 256
+TEXTS_AT_ONCE = 1024
 BYTES_AT_ONCE = 100_000
 MOST_WORDS = 200_000
 
@@ -145,17 +144,16 @@ class ByteEncoder:
             self.written[rank] = token
 
     def _encode_words(self, words: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-        # Words come without the space in front of them; the first of a text is marked and has none.
-        cut = [PATTERN.findall(word[1:] if word[:1] == FIRST else f" {word}") for word in words]
+        # The split pattern leaves letters alone, and a mark behind them apart.
+        cut = [parts if len(parts := split_mark(word)) > 1 or parts[0][1:].isalpha() and parts[0][0] == " " else PATTERN.findall(parts[0]) for word in words]
         ids, sizes = self.parts(list(chain.from_iterable(cut)))
-        parts = np.cumsum([0, *map(len, cut)])
-        return ids, np.diff(np.r_[0, np.cumsum(sizes)][parts])
+        bounds = np.cumsum([0, *map(len, cut)])
+        return ids, np.diff(np.r_[0, np.cumsum(sizes)][bounds])
 
-    def encode(self, texts: Sequence[str | None]) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts in a row, and the bounds of each text's ids."""
-        cut = [split_words(text) if text else [] for text in texts]
-        ids, sizes = self.words(list(chain.from_iterable(cut)))
-        return ids, np.r_[0, np.cumsum(sizes)][np.cumsum([0, *map(len, cut)])]
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """A list of ids for each text."""
+        ids, counts = self.words.of_texts(texts)
+        return pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(counts)], pa.int32()), pa.array(ids, pa.int32()))
 
     def decode(self, ids: np.ndarray) -> bytes:
         return b"".join(map(self.written.__getitem__, ids.tolist()))
@@ -175,8 +173,7 @@ def encode_texts(docs: DataFrame, vocabulary: BytePairs) -> DataFrame:
         for batch in batches:
             parts = [pa.array([], pa.list_(pa.int32()))]
             for at in range(0, len(batch), TEXTS_AT_ONCE):
-                ids, bounds = encoder.encode(batch.slice(at, TEXTS_AT_ONCE).to_pylist())
-                parts.append(pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids, pa.int32())))
+                parts.append(encoder.encode(batch.slice(at, TEXTS_AT_ONCE)))
             yield pa.concat_arrays(parts)
 
     return docs.select("doc_id", encode("text").alias("ids"))

@@ -16,11 +16,10 @@ A lost task leaves files that no manifest names; its next attempt writes new one
 
 from __future__ import annotations
 
-import re
 import struct
 import uuid
 import zlib
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
 from itertools import chain
@@ -33,14 +32,14 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from linkreg.llm.word_ids import WordIds
+from linkreg.llm.word_ids import WordIds, split_mark
 from linkreg.session import materialize
 
 SAMPLE = 256
-TEXTS_AT_ONCE = 256
+TEXTS_AT_ONCE = 1024
 IDS_AT_ONCE = 4_000_000
 LINES = 50
-FIRST = "\udc00"  # No text contains it: it has no UTF-8 form.
+MOST_WORDS = 400_000
 
 
 @dataclass
@@ -114,39 +113,32 @@ def _word_ids(tokenizer_file: str) -> tuple[WordIds, int]:
         sizes = np.fromiter(map(len, ids), np.int64, len(ids))
         return np.fromiter(chain.from_iterable(ids), np.int32, int(sizes.sum())), sizes
 
-    def encode(words: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+    def encode_parts(parts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
         # Words without white space keep their ids on lines of their own, and are much faster in one text.
-        solid = np.array([word[:1] != FIRST and word.split() == [word] for word in words])
-        lines = [" " + word for word, alone in zip(words, solid.tolist(), strict=True) if alone]
+        solid = np.array([part[:1] == " " and part.split() == [part[1:]] for part in parts])
+        lines = [part for part, alone in zip(parts, solid.tolist(), strict=True) if alone]
         ids, sizes = encode_each(["\n".join(lines[at : at + LINES]) + "\n" for at in range(0, len(lines), LINES)])
         ends = np.flatnonzero(ids == line_end)
-        others, other_sizes = encode_each([
-            word[1:] if word[:1] == FIRST else " " + word for word, alone in zip(words, solid.tolist(), strict=True) if not alone
-        ])
-        sizes = np.empty(len(words), np.int64)
+        others, other_sizes = encode_each([part for part, alone in zip(parts, solid.tolist(), strict=True) if not alone])
+        sizes = np.empty(len(parts), np.int64)
         sizes[solid], sizes[~solid] = np.diff(ends, prepend=-1) - 1, other_sizes
         found, from_lines = np.empty(int(sizes.sum()), np.int32), np.repeat(solid, sizes)
         found[from_lines], found[~from_lines] = np.delete(ids, ends), others
         return found, sizes
 
-    return WordIds(encode), tokenizer.get_vocab_size()
-
+    known = WordIds(encode_parts, MOST_WORDS)
 
-def split_words(text: str) -> list[str]:
-    """Cut at each space that follows other than white space; byte-level BPE never joins across.
+    def encode(words: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+        cut = [split_mark(word) for word in words]
+        ids, sizes = known(list(chain.from_iterable(cut)))
+        return ids, np.add.reduceat(sizes, np.cumsum([0, *map(len, cut[:-1])]))
 
-    The space is left out. It belongs to the word behind it; only the first word, marked ``FIRST``, has none.
-    """
-    parts = re.split(r"(?<=\S) ", text) if re.search(r"\s (?!\S)", text) else text.split(" ")
-    parts[0] = FIRST + parts[0]
-    return parts
+    return WordIds(encode, MOST_WORDS), tokenizer.get_vocab_size()
 
 
-def _encode(texts: Iterable[str | None], words: WordIds, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+def _encode(texts: pa.Array, words: WordIds, end_id: int) -> tuple[np.ndarray, np.ndarray]:
     """The ids of all texts in a row, each closed by ``end_id``, and the number of ids of each."""
-    parts = [split_words(text or "") for text in texts]
-    ids, sizes = words(list(chain.from_iterable(parts)))
-    counts = np.add.reduceat(sizes, np.r_[0, np.cumsum([len(p) for p in parts])[:-1]])
+    ids, counts = words.of_texts(texts)
     return np.insert(ids, np.cumsum(counts), end_id), counts + 1
 
 
@@ -173,7 +165,7 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, end_id:
                 store.create_dir(root)
                 out = store.open_output_stream(f"{name}.ids")
             for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
-                ids, counts = _encode(batch["text"].slice(at, TEXTS_AT_ONCE).to_pylist(), words, end_id)
+                ids, counts = _encode(batch["text"].slice(at, TEXTS_AT_ONCE), words, end_id)
                 out.write(ids.astype(kind).tobytes())
                 lengths.append(counts)
             doc_ids.append(batch["doc_id"].drop_null().to_numpy())
@@ -232,8 +224,9 @@ def read_token_files(manifest: DataFrame) -> DataFrame:
                     )
                     first = after
 
-    one_each = manifest.repartitionByRange("part")
-    return one_each.mapInArrow(read, "doc_id long, start long, ids binary, id_bytes long")
+    # With its number given, Spark does not merge the small partitions, so many tasks read the files.
+    tasks = int(manifest.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return manifest.repartitionByRange(tasks, "part").mapInArrow(read, "doc_id long, start long, ids binary, id_bytes long")
 
 
 def document_checksums(documents: DataFrame) -> DataFrame:
