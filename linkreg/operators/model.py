@@ -33,6 +33,7 @@ from linkreg.operators.graph import restrict_edges
 from linkreg.session import materialize, new_work_dir, remove_own_folder
 
 MODES = ("outgoing", "exact")
+HISTORY = "task int, iteration int, elapsed_s double, max_sq_grad_norm double, objective double"
 
 
 @dataclass(frozen=True)
@@ -89,8 +90,7 @@ def objective(nodes: DataFrame, edges: DataFrame, model: DataFrame, mu: float, l
     node_parts = v.select((r * r).alias("loss"), vx.sq_norm("beta", dim).alias("sq"), F.lit(0.0).alias("net"))
     ends = v.select("id", "beta")
     link_parts = (
-        restrict_edges(edges, v)
-        .join(ends.select(F.col("id").alias("src"), F.col("beta").alias("bs")), "src")
+        edges.join(ends.select(F.col("id").alias("src"), F.col("beta").alias("bs")), "src")
         .join(ends.select(F.col("id").alias("dst"), F.col("beta").alias("bd")), "dst")
         .select(F.lit(0.0).alias("loss"), F.lit(0.0).alias("sq"), vx.sq_norm(vx.sub("bs", "bd", dim), dim).alias("net"))
     )
@@ -291,6 +291,70 @@ def check_nodes(nodes: DataFrame, dim: int = DIM) -> None:
         raise ValueError(f"node {bad[0]['id']!r} does not have {dim} non-null features")
 
 
+ROUNDS_AT_ONCE = 32
+
+
+def _fit_unlinked(nodes: DataFrame, params: dict[int, TrainParams], dim: int) -> FitResult:
+    """Train tasks whose links have no weight, from zero coefficients, many rounds in one job.
+
+    Without links, a node's coefficients stay a multiple ``s`` of its features, and ``s`` follows from the node
+    alone. A job computes several rounds of every node, and sums up each round. The stop rules then
+    say how many rounds count.
+    """
+    spark = nodes.sparkSession
+    work, began = new_work_dir(spark, "fit-unlinked"), time.time()
+    base = nodes.select("task", "id", "features", "label", vx.sq_norm("features", dim).alias("q"))
+    base = materialize(base, f"{work}/nodes").withColumn("s", F.lit(0.0))
+    history: list[tuple] = []
+    rounds = {k: 0 for k in params}
+    active = {k for k, p in params.items() if p.max_iter >= 1}
+    settings = F.broadcast(_params_table(spark, params).drop("t", "moving", "lam", "mode"))
+
+    def slope(s: Column) -> Column:
+        return F.lit(-2.0) * (F.col("label") - s * F.col("q")) + F.lit(2.0) * F.col("mu") * s
+
+    def moved(s: Column, t: Column) -> Column:
+        return s - F.col("gain") / F.pow(t.cast("double"), F.col("power")) * slope(s)
+
+    def logged(acc: Column, t: Column) -> Column:
+        s = acc["s"]
+        r = F.col("label") - s * F.col("q")
+        entry = F.struct(
+            t.alias("t"), (slope(s) * slope(s) * F.col("q")).alias("g_sq"), (r * r + F.col("mu") * s * s * F.col("q")).alias("loss")
+        )
+        return F.struct(moved(s, t).alias("s"), F.concat(acc["log"], F.array(entry)).alias("log"))
+
+    first = 1
+    while active:
+        last = min(first + ROUNDS_AT_ONCE - 1, max(params[k].max_iter for k in active))
+        start = F.struct(F.col("s"), F.array().cast("array<struct<t:int,g_sq:double,loss:double>>").alias("log"))
+        log = F.aggregate(F.sequence(F.lit(first), F.lit(last)), start, logged)["log"]
+        stats = (
+            base.where(F.col("task").isin(list(active))).join(settings, "task").select("task", F.explode(log).alias("e"))
+            .groupBy("task", "e.t").agg(F.max("e.g_sq").alias("m"), F.sum("e.loss").alias("obj")).collect()
+        )
+        elapsed, seen = time.time() - began, {int(row["task"]) for row in stats}
+        for row in sorted(stats, key=lambda row: (row["task"], row["t"])):
+            k, t, m = int(row["task"]), int(row["t"]), row["m"]
+            if k not in active or t > params[k].max_iter:
+                continue
+            if m is None or not math.isfinite(m):
+                raise FloatingPointError(f"task {k}: gradient statistic became {m} at round {t}; lower gain")
+            history.append((k, t, elapsed, float(m), float(row["obj"])))
+            rounds[k] = t
+            if t == params[k].max_iter or m <= params[k].epsilon:
+                active.discard(k)
+        active &= seen
+        # Carry every node on to the last round that counts for it.
+        ends = spark.createDataFrame([(k, min(r, last)) for k, r in sorted(rounds.items())], "task int, until int")
+        steps = F.when(F.col("until") >= first, F.sequence(F.lit(first), F.greatest("until", F.lit(first)))).otherwise(F.array().cast("array<int>"))
+        base = base.join(settings, "task").join(F.broadcast(ends), "task").withColumn("s", F.aggregate(steps, F.col("s"), moved))
+        base = materialize(base.select("task", "id", "features", "label", "q", "s"), f"{work}/round{last}")
+        first = last + 1
+    model = base.select("task", "id", vx.scale("features", F.col("s"), dim).alias("beta"))
+    return FitResult(model=model, history=spark.createDataFrame(history, HISTORY), rounds=rounds)
+
+
 def fit_tasks(
     nodes: DataFrame,
     edges: DataFrame,
@@ -313,12 +377,25 @@ def fit_tasks(
     statistics; every ``cut_every`` rounds, and after the last, it is written to the shared
     work folder, which cuts lineage and bounds the recomputation after a lost executor.
 
+    Tasks without link weight that start from zero need no exchange and run many rounds in one job.
+
     Each task stops after the round where its round cap is reached or its largest squared
     gradient norm is at most its epsilon; that round's update still applies.
     """
     spark = nodes.sparkSession
     for p in params.values():
         p.check()
+    if start is None and on_round is None and first_round == 1:
+        alone = {k: p for k, p in params.items() if p.lam == 0}
+        if alone:
+            result = _fit_unlinked(nodes.where(F.col("task").isin(list(alone))), alone, dim)
+            if len(alone) == len(params):
+                return result
+            others = {k: p for k, p in params.items() if k not in alone}
+            linked_result = fit_tasks(nodes.where(F.col("task").isin(list(others))), edges, others, dim=dim, cut_every=cut_every)
+            return FitResult(
+                result.model.unionByName(linked_result.model), result.history.unionByName(linked_result.history), result.rounds | linked_result.rounds
+            )
     any_exact = any(p.mode == "exact" for p in params.values())
     workdir = new_work_dir(spark, "fit")
     linked = [k for k, p in params.items() if p.lam != 0]
@@ -385,8 +462,7 @@ def fit_tasks(
             written = path
         if on_round is not None:
             on_round(t, state)
-    hist_schema = "task int, iteration int, elapsed_s double, max_sq_grad_norm double, objective double"
-    hist = spark.createDataFrame(history, hist_schema)
+    hist = spark.createDataFrame(history, HISTORY)
     return FitResult(model=state.select("task", "id", "beta"), history=hist, rounds=rounds)
 
 

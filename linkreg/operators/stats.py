@@ -124,3 +124,23 @@ def rank_quantiles_approx(node_records: DataFrame, accuracy: int = 10000) -> Dat
         "n",
         *[F.col("q")[i].cast("bigint").alias(name) for i, name in enumerate(["p25", "p50", "p75", "p99"])],
     )
+
+
+def mean_positions(rows: DataFrame, key: str, value: str) -> DataFrame:
+    """``key, value, position`` of every distinct pair: the place of the value in its key's ascending order, from 1.
+
+    Equal values share the mean of their places. The distinct values are sorted by range partitions, so a key
+    that holds most rows is spread over many tasks.
+    """
+    spark = rows.sparkSession
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    counts = rows.groupBy(key, value).agg(F.count(F.lit(1)).alias("n")).repartitionByRange(parts, key, value)
+    counts = materialize(counts.withColumn("part", F.spark_partition_id()), new_work_dir(spark, "positions"))
+    upto = Window.partitionBy("part", key).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    earlier = Window.partitionBy(key).orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    before = counts.groupBy("part", key).agg(F.sum("n").alias("total")).select(
+        "part", F.col(key).alias("k"), F.coalesce(F.sum("total").over(earlier), F.lit(0)).alias("before")
+    )
+    placed = counts.withColumn("last", F.sum("n").over(upto)).withColumnRenamed("part", "p")
+    placed = placed.join(before, (F.col("p") == F.col("part")) & F.col(key).eqNullSafe(F.col("k")))
+    return placed.select(key, value, (F.col("before") + F.col("last") - (F.col("n") - 1) / 2).alias("position"))

@@ -8,13 +8,18 @@ fold and grid point), so K folds cost one loop rather than K.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkreg import DIM
 from linkreg.functions import vectors as vx
+from linkreg.functions.fields import RANK_SCALE
 from linkreg.operators.graph import neighbor_mean
 from linkreg.operators.model import TrainParams, check_nodes, fit_tasks
+from linkreg.operators.stats import mean_positions
+from linkreg.session import materialize, new_work_dir
 
 
 def node_folds(nodes: DataFrame) -> list[int]:
@@ -151,20 +156,59 @@ def hyperparameter_grid_search(
     lam_values=(0.0, 0.5),
     base: TrainParams = TrainParams(),
     dim: int = DIM,
-) -> DataFrame:
-    """Cross-validated error of every (mu, lam) pair; ``best`` marks the smallest."""
-    pairs = [(float(m), float(l)) for m in mu_values for l in lam_values]
-    grid = [TrainParams(mu=m, lam=l, gain=base.gain, power=base.power, epsilon=base.epsilon, max_iter=base.max_iter, mode=base.mode) for m, l in pairs]
-    scores, _ = cross_validate_grid(nodes, edges, grid, dim)
+) -> tuple[DataFrame, DataFrame]:
+    """Cross-validated error of every (mu, lam) pair, ``best`` marking the smallest, and the descent history.
+
+    The history has one row per pair, held-out fold and round. Values given twice count once.
+    """
+    pairs = sorted({(float(m), float(l)) for m in mu_values for l in lam_values})
+    grid = [replace(base, mu=m, lam=l) for m, l in pairs]
+    scores, result = cross_validate_grid(nodes, edges, grid, dim)
     spark = nodes.sparkSession
     pts = spark.createDataFrame([(i, m, l) for i, (m, l) in enumerate(pairs)], "point int, mu double, lam double")
     per = scores.groupBy("point").agg(F.avg("sse").alias("cv_error"), F.sum("n_scored").alias("n_scored"))
     out = pts.join(per, "point", "left")
     order = Window.orderBy(F.asc_nulls_last("cv_error"), "mu", "lam")
-    return out.select(
+    errors = out.select(
         "mu", "lam", "cv_error", F.coalesce("n_scored", F.lit(0)).cast("bigint").alias("n_scored"),
         (F.row_number().over(order) == 1).alias("best"),
     )
+    history = result.history.join(F.broadcast(scores.select("task", "point", "fold")), "task").join(F.broadcast(pts), "point")
+    return errors, history.select("mu", "lam", "fold", "iteration", "elapsed_s", "max_sq_grad_norm", "objective")
+
+
+def baseline_comparison(nodes: DataFrame, edges: DataFrame, model: DataFrame, f: int, dim: int = DIM) -> DataFrame:
+    """``method, sse, n_scored, rmse`` of the model and of three plain averages on the same held-out products.
+
+    ``linked_mean`` is the mean label of the modelled training products that a product links to, ``group_mean`` that
+    of the training products with the same group encoding, ``overall_mean`` that of all. A product without a peer in
+    its group gets the overall mean.
+    """
+    train = nodes.where(F.col("fold") != F.lit(f))
+    scored = holdout_predictions(nodes, edges, model, f, dim)
+    group = F.slice("features", 1, dim - 1)
+    labels = train.join(model.select("id"), "id", "left_semi").select(F.col("id").alias("dst"), F.col("label").alias("linked"))
+    linked = (
+        edges.join(scored.select(F.col("id").alias("src")), "src", "left_semi").join(labels, "dst")
+        .groupBy(F.col("src").alias("id")).agg(F.avg("linked").alias("linked_mean"))
+    )
+    groups = train.groupBy(group.alias("group")).agg(F.avg("label").alias("peers"))
+    overall = train.agg(F.avg("label").alias("overall_mean"))
+    # There are at most as many groups as encodings, so both tables of means are small.
+    rows = (
+        scored.select("id", "label", F.col("prediction").alias("model"))
+        .join(nodes.select("id", group.alias("group")), "id").join(linked, "id")
+        .join(F.broadcast(groups), "group", "left").join(F.broadcast(overall))
+        .withColumn("group_mean", F.coalesce("peers", "overall_mean"))
+    )
+    methods = ["model", "linked_mean", "group_mean", "overall_mean"]
+    errors = rows.agg(
+        F.count(F.lit(1)).alias("n_scored"), *[F.sum((F.col("label") - F.col(m)) * (F.col("label") - F.col(m))).alias(m) for m in methods]
+    )
+    each = F.explode(F.array(*[F.struct(F.lit(m).alias("method"), F.col(m).alias("sse")) for m in methods])).alias("m")
+    return errors.select("n_scored", each).select(
+        "m.method", "m.sse", "n_scored", F.when(F.col("n_scored") > 0, F.sqrt(F.col("m.sse") / F.col("n_scored"))).alias("rmse")
+    )
 
 
 def neighbor_coverage(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -197,6 +241,22 @@ def residual_by_group(predictions: DataFrame, records: DataFrame) -> DataFrame:
     )
 
 
+def holdout_rank_correlation(predictions: DataFrame, records: DataFrame, scale: float = RANK_SCALE) -> DataFrame:
+    """``product_group, n, spearman``: whether the predicted ranks put each group's held-out products in their true order.
+
+    Predicted ranks are rounded to whole numbers. The correlation is null if all true or all predicted ranks of a group are equal.
+    """
+    rows = predictions.join(records.select(F.col("product_id").alias("id"), "product_group", "sales_rank"), "id").select(
+        "product_group", "sales_rank", F.round(F.col("prediction") * scale).cast("bigint").alias("predicted")
+    )
+    rows = materialize(rows, new_work_dir(predictions.sparkSession, "order"))
+    true = mean_positions(rows, "product_group", "sales_rank").withColumnRenamed("position", "a")
+    guessed = mean_positions(rows, "product_group", "predicted").withColumnRenamed("position", "b")
+    placed = rows.join(true, ["product_group", "sales_rank"]).join(guessed, ["product_group", "predicted"])
+    apart = (F.min("a") < F.max("a")) & (F.min("b") < F.max("b"))
+    return placed.groupBy("product_group").agg(F.count(F.lit(1)).alias("n"), F.when(apart, F.corr("a", "b")).alias("spearman"))
+
+
 def top_holdout_errors(predictions: DataFrame, k: int = 20) -> DataFrame:
     order = [F.desc(F.abs("residual")), F.asc("id")]
     top = predictions.orderBy(*order).limit(k)

@@ -6,13 +6,17 @@ Each ``*_from_tables(spark, tables_dir)`` function reads the input tables of
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkreg.operators import catalog as cat
 from linkreg.operators import stats
+from linkreg.operators.categories import category_paths, category_report
+from linkreg.operators.reviews import parse_reviews, review_features
 from linkreg.plans.common import derive, lines, output_dir
-from linkreg.session import path_exists, remove_own_folder
+from linkreg.session import materialize, new_work_dir, path_exists, remove_own_folder
 from linkreg.sources import export_text as src
 
 
@@ -29,7 +33,7 @@ def index_field_lines_from_tables(spark: SparkSession, tables_dir: str, prefix:
 
 
 def write_field_lines_from_tables(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    return src.write_field_lines(lines(spark, tables_dir), output_dir(spark, "field_lines", out_dir))
+    return src.write_field_lines(lines(spark, tables_dir), output_dir(spark, "field_lines", tables_dir, out_dir))
 
 
 def extract_product_id_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -85,7 +89,7 @@ def quarantine(line_table: DataFrame) -> DataFrame:
 
 
 def quarantine_bad_records_from_tables(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    target = output_dir(spark, "quarantine", out_dir)
+    target = output_dir(spark, "quarantine", tables_dir, out_dir)
     quarantine(lines(spark, tables_dir)).write.mode("overwrite").parquet(target)
     return spark.read.parquet(target)
 
@@ -95,7 +99,7 @@ def catalog_ingest_job(spark: SparkSession, tables_dir: str, out_dir: str | None
 
     Both tables are overwritten, so a rerun replaces the earlier output.
     """
-    base = output_dir(spark, "catalog_ingest", out_dir)
+    base = output_dir(spark, "catalog_ingest", tables_dir, out_dir)
     line_table = lines(spark, tables_dir)
     parsed = cat.parse_catalog(line_table)
     clean = parsed.where(F.col("parse_error").isNull()).drop("parse_error")
@@ -105,6 +109,33 @@ def catalog_ingest_job(spark: SparkSession, tables_dir: str, out_dir: str | None
     return out.select(*[c for c in cat.CATALOG_COLUMNS if c != "parse_error"])
 
 
+def review_ingest_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Parse every customer review into a typed table, and set malformed review lines aside with their text."""
+    base = output_dir(spark, "reviews", tables_dir, out_dir)
+    parsed = parse_reviews(lines(spark, tables_dir), new_work_dir(spark, "reviews"))
+    good, bad = parsed.where("well_formed").drop("well_formed", "text"), parsed.where("not well_formed")
+    bad.select("record_id", "review_no", "product_id", "text").write.mode("overwrite").parquet(f"{base}/malformed")
+    return materialize(good, f"{base}/reviews")
+
+
+def review_features_from_tables(
+    spark: SparkSession, tables_dir: str, as_of: datetime.date | None = None, days: int = 365
+) -> DataFrame:
+    """What the reviews up to a date say about each product."""
+    line_table = lines(spark, tables_dir)
+    reviews = parse_reviews(line_table, new_work_dir(spark, "reviews")).where("well_formed")
+    return review_features(derive(line_table).nodes, reviews, as_of, days)
+
+
+def category_report_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the category paths by product and the malformed category lines, and report the sales of each category."""
+    base = output_dir(spark, "categories", tables_dir, out_dir)
+    paths = category_paths(lines(spark, tables_dir), new_work_dir(spark, "categories"))
+    paths = materialize(paths, f"{base}/paths")
+    paths.where("path is null").select("product_id", "text").write.mode("overwrite").parquet(f"{base}/malformed")
+    return materialize(category_report(paths), f"{base}/report")
+
+
 UPSERT_COLUMNS = [
     "product_id",
     "record_id",
@@ -128,7 +159,7 @@ def merge_batch(target: DataFrame | None, batch: DataFrame) -> DataFrame:
 
 def catalog_upsert(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge the clean records of each fold, in fold order, into a product table keyed by key."""
-    base = output_dir(spark, "product_table", out_dir)
+    base = output_dir(spark, "product_table", tables_dir, out_dir)
     parsed = cat.parse_catalog(lines(spark, tables_dir)).where(F.col("parse_error").isNull())
     folds = sorted(r["fold"] for r in parsed.select("fold").distinct().collect() if r["fold"] is not None)
     current = None

@@ -9,7 +9,7 @@ from linkreg.plans.common import checkpoints, derive, lines, output_dir, runs
 
 
 def dedupe_checkpoints_from_tables(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    target = output_dir(spark, "clean_checkpoints", out_dir)
+    target = output_dir(spark, "clean_checkpoints", tables_dir, out_dir)
     clean = ck.dedupe_checkpoints(checkpoints(spark, tables_dir))
     clean.write.mode("overwrite").partitionBy("run_id").parquet(target)
     # With its schema given, a run_id such as 0001 stays text.
@@ -17,7 +17,7 @@ def dedupe_checkpoints_from_tables(spark: SparkSession, tables_dir: str, out_dir
 
 
 def checkpoint_vector_validation_from_tables(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    target = output_dir(spark, "checkpoint_quarantine", out_dir)
+    target = output_dir(spark, "checkpoint_quarantine", tables_dir, out_dir)
     ck.checkpoint_vector_validation(checkpoints(spark, tables_dir)).write.mode("overwrite").parquet(target)
     return spark.read.parquet(target)
 
@@ -60,7 +60,7 @@ def export_run_model_from_tables(spark: SparkSession, tables_dir: str, out_dir:
     Runs with no complete checkpoint have nothing to publish. Only the exported runs'
     folders are replaced on rerun.
     """
-    target = output_dir(spark, "run_models", out_dir)
+    target = output_dir(spark, "run_models", tables_dir, out_dir)
     nodes = derive(lines(spark, tables_dir)).nodes
     run_table = runs(spark, tables_dir)
     model = ck.export_run_model(nodes, checkpoints(spark, tables_dir), run_table)

@@ -7,6 +7,7 @@ DataFrames; each job builds what it needs and Catalyst prunes the rest.
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +17,7 @@ from linkreg.operators import catalog as cat
 from linkreg.operators.checkpoints import latest_complete_checkpoint, load_checkpoint_model
 from linkreg.operators.graph import build_edges
 from linkreg.operators.model import TrainParams
-from linkreg.session import materialize, work_root
+from linkreg.session import materialize, new_work_dir, work_root
 from linkreg.sources.export_text import read_lines
 
 
@@ -38,13 +39,17 @@ def runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, "train_runs"))
 
 
-def output_dir(spark: SparkSession, job: str, out_dir: str | None = None) -> str:
-    """Where a job writes its tables: ``out_dir`` if given, else a folder that is the same in every session.
+def output_dir(spark: SparkSession, job: str, tables_dir: str, out_dir: str | None = None) -> str:
+    """Where a job writes its tables: ``out_dir`` if given, else a folder of its own for each job and input.
 
-    It lies under the configured ``spark.checkpoint.dir``, beside the sessions' own subfolders.
+    It is the same in every session, so a rerun replaces its earlier output, and lies under the configured
+    ``spark.checkpoint.dir``, beside the sessions' own subfolders.
     """
+    if out_dir:
+        return out_dir.rstrip("/")
     root = spark.conf.get("spark.checkpoint.dir", None) or work_root(spark)
-    return out_dir.rstrip("/") if out_dir else f"{root.rstrip('/')}/linkreg-output/{job}"
+    source = hashlib.sha256(tables_dir.rstrip("/").encode()).hexdigest()[:16]
+    return f"{root.rstrip('/')}/linkreg-output/{job}/{source}"
 
 
 @dataclass
@@ -92,4 +97,10 @@ def latest_complete_iteration(nodes: DataFrame, ckpt: DataFrame, run_table: Data
 
 
 def checkpoint_model(spark: SparkSession, tables_dir: str, run_id: str, iteration: int) -> DataFrame:
-    return load_checkpoint_model(checkpoints(spark, tables_dir), run_id, iteration)
+    """A saved model as a table of its own.
+
+    Joins of links with it then exchange both sides, so that adaptive execution can split the links to
+    a very popular product.
+    """
+    model = load_checkpoint_model(checkpoints(spark, tables_dir), run_id, iteration)
+    return materialize(model, new_work_dir(spark, "model"))

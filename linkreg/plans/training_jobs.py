@@ -6,6 +6,8 @@ Defaults follow the saved runs: a job that needs a run's settings reads its row
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from linkreg.operators import graph
 from linkreg.operators import model as mdl
 from linkreg.operators import validation as val
 from linkreg.operators.components import connected_components
-from linkreg.operators.lasso import LassoParams, fit_lasso_tasks, fused_pairs
+from linkreg.operators.lasso import LassoParams, LassoResult, fit_lasso_tasks
 from linkreg.plans.catalog_jobs import quarantine
 from linkreg.plans.common import (
     checkpoint_model,
@@ -133,7 +135,7 @@ def _prepared(spark: SparkSession, tables_dir: str, label: str):
 
 def train_model_job(spark: SparkSession, tables_dir: str, run_id: str = "run-0001", out_dir: str | None = None) -> DataFrame:
     """Train a configured run: checkpoints every ``checkpoint_every`` rounds, final model and history."""
-    base = output_dir(spark, "training", out_dir)
+    base = output_dir(spark, "training", tables_dir, out_dir)
     p, f, row = run_params(spark, tables_dir, run_id)
     _, nodes, edges = _prepared(spark, tables_dir, "train")
     val.require_folds(val.node_folds(nodes))
@@ -150,7 +152,7 @@ def train_model_job(spark: SparkSession, tables_dir: str, run_id: str = "run-000
 
 def resume_training_run(spark: SparkSession, tables_dir: str, run_id: str = "run-0002", out_dir: str | None = None) -> DataFrame:
     """Continue a stopped run from its latest complete checkpoint to its stop rule."""
-    base = output_dir(spark, "training", out_dir)
+    base = output_dir(spark, "training", tables_dir, out_dir)
     p, f, row = run_params(spark, tables_dir, run_id)
     _, nodes, edges = _prepared(spark, tables_dir, "resume")
     ckpt = checkpoints(spark, tables_dir)
@@ -200,18 +202,33 @@ def split_folds_from_tables(spark: SparkSession, tables_dir: str, f: int = 0) ->
     return val.split_folds(derive(lines(spark, tables_dir)).nodes, f)
 
 
-def _holdout(spark: SparkSession, tables_dir: str, run_id: str):
-    d = derive(lines(spark, tables_dir), f"{new_work_dir(spark, 'holdout')}/catalog")
+def _saved_model(spark: SparkSession, tables_dir: str, run_id: str):
+    """The parsed catalog, the run's held-out fold and its model at the latest complete checkpoint, if any."""
+    work = new_work_dir(spark, "holdout")
+    d = derive(lines(spark, tables_dir), f"{work}/catalog")
     _, f, _ = run_params(spark, tables_dir, run_id)
     ckpt = checkpoints(spark, tables_dir)
     c = latest_complete_iteration(d.nodes, ckpt, runs(spark, tables_dir), run_id)
     if c is None:
         model = ckpt.select(F.col("product_id").alias("id"), "beta").limit(0)
     else:
-        model = ck.load_checkpoint_model(ckpt, run_id, c)
+        model = checkpoint_model(spark, tables_dir, run_id, c)
+    return d, f, model
+
+
+def _holdout(spark: SparkSession, tables_dir: str, run_id: str):
+    d, f, model = _saved_model(spark, tables_dir, run_id)
     return d, f, val.holdout_predictions(d.nodes, d.edges, model, f)
 
 
+def baseline_comparison_from_tables(spark: SparkSession, tables_dir: str, run_id: str = "run-0001") -> DataFrame:
+    """Compare a run's model with plain averages on the products that both can score."""
+    d, f, model = _saved_model(spark, tables_dir, run_id)
+    work = new_work_dir(spark, "baselines")
+    nodes, edges = materialize(d.nodes, f"{work}/nodes"), materialize(d.edges, f"{work}/edges")
+    return val.baseline_comparison(nodes, edges, model, f)
+
+
 def holdout_predictions_from_tables(spark: SparkSession, tables_dir: str, run_id: str = "run-0001") -> DataFrame:
     return _holdout(spark, tables_dir, run_id)[2]
 
@@ -226,6 +243,12 @@ def residual_by_group_from_tables(spark: SparkSession, tables_dir: str, run_id:
     return val.residual_by_group(preds, d.records)
 
 
+def holdout_rank_correlation_from_tables(spark: SparkSession, tables_dir: str, run_id: str = "run-0001") -> DataFrame:
+    """Per product group, how well a run's model orders the held-out products by sales rank."""
+    d, _, preds = _holdout(spark, tables_dir, run_id)
+    return val.holdout_rank_correlation(preds, d.records)
+
+
 def top_holdout_errors_from_tables(spark: SparkSession, tables_dir: str, run_id: str = "run-0001", k: int = 20) -> DataFrame:
     return val.top_holdout_errors(_holdout(spark, tables_dir, run_id)[2], k)
 
@@ -239,7 +262,7 @@ def cross_validation_job(
     spark: SparkSession, tables_dir: str, params: mdl.TrainParams = mdl.TrainParams(), out_dir: str | None = None
 ) -> DataFrame:
     """Parse once, set bad records aside, cross-validate and save per-fold results and histories."""
-    base = output_dir(spark, "cross_validation", out_dir)
+    base = output_dir(spark, "cross_validation", tables_dir, out_dir)
     line_table = lines(spark, tables_dir)
     quarantine(line_table).write.mode("overwrite").parquet(f"{base}/quarantine")
     _, nodes, edges = _prepared(spark, tables_dir, "cv")
@@ -258,11 +281,44 @@ def neighbor_coverage_from_tables(spark: SparkSession, tables_dir: str) -> DataF
     return val.neighbor_coverage(d.nodes, d.edges)
 
 
+def _grid_search(spark: SparkSession, tables_dir: str, mu_values, lam_values, out_dir: str | None) -> str:
+    """Run the grid search, write its errors and histories, and return their folder."""
+    base = output_dir(spark, "grid_search", tables_dir, out_dir)
+    _, nodes, edges = _prepared(spark, tables_dir, "grid")
+    errors, history = val.hyperparameter_grid_search(nodes, edges, mu_values, lam_values)
+    errors.write.mode("overwrite").parquet(f"{base}/errors")
+    history.write.mode("overwrite").parquet(f"{base}/history")
+    return base
+
+
 def hyperparameter_grid_search_from_tables(
-    spark: SparkSession, tables_dir: str, mu_values=(0.0, 0.1), lam_values=(0.0, 0.5)
+    spark: SparkSession, tables_dir: str, mu_values=(0.0, 0.1), lam_values=(0.0, 0.5), out_dir: str | None = None
 ) -> DataFrame:
-    _, nodes, edges = _prepared(spark, tables_dir, "grid")
-    return val.hyperparameter_grid_search(nodes, edges, mu_values, lam_values)
+    """Cross-validate every pair of penalty weights, and save the errors and the descent history."""
+    return spark.read.parquet(f"{_grid_search(spark, tables_dir, mu_values, lam_values, out_dir)}/errors")
+
+
+def grid_search_history_from_tables(
+    spark: SparkSession, tables_dir: str, mu_values=(0.0, 0.1), lam_values=(0.0, 0.5), out_dir: str | None = None
+) -> DataFrame:
+    """The descent history that the grid search saves, per pair of weights, held-out fold and round."""
+    return spark.read.parquet(f"{_grid_search(spark, tables_dir, mu_values, lam_values, out_dir)}/history")
+
+
+def final_model_job(
+    spark: SparkSession, tables_dir: str, mu_values=(0.0, 0.1), lam_values=(0.0, 0.5), params: mdl.TrainParams = mdl.TrainParams(), out_dir: str | None = None
+) -> DataFrame:
+    """Choose mu and lam by cross-validation, then train every product with them: ``id, mu, lam, beta``.
+
+    Writes the errors of the grid search and the final model.
+    """
+    base = output_dir(spark, "final_model", tables_dir, out_dir)
+    _, nodes, edges = _prepared(spark, tables_dir, "final")
+    errors, _ = val.hyperparameter_grid_search(nodes, edges, mu_values, lam_values, params)
+    best = materialize(errors, f"{base}/grid_search").where("best").first()
+    result = mdl.fit_one(nodes, edges, replace(params, mu=best["mu"], lam=best["lam"]), held_out_fold=None)
+    model = result.model.select("id", F.lit(best["mu"]).alias("mu"), F.lit(best["lam"]).alias("lam"), "beta")
+    return materialize(model, f"{base}/model")
 
 
 def _complete_models(spark: SparkSession, tables_dir: str, run_id: str):
@@ -277,7 +333,7 @@ def _complete_models(spark: SparkSession, tables_dir: str, run_id: str):
         .groupBy("iteration", F.col("product_id").alias("id"))
         .agg(F.max_by("beta", "written_at").alias("beta"))
     )
-    return d, p, f, sorted(its), models
+    return d, p, f, sorted(its), materialize(models, new_work_dir(spark, "models"))
 
 
 def checkpoint_objective_trace_from_tables(spark: SparkSession, tables_dir: str, run_id: str = "run-0002") -> DataFrame:
@@ -304,29 +360,33 @@ def _lasso_params(spark: SparkSession, tables_dir: str, run_id: str):
     return lp, f
 
 
-def network_lasso_fit_from_tables(spark: SparkSession, tables_dir: str, run_id: str = "run-0002", out_dir: str | None = None) -> DataFrame:
-    """Fit the unsquared-penalty model with a run's fold, mu and lam; write the model table."""
+def _lasso(spark: SparkSession, tables_dir: str, run_id: str) -> tuple[DataFrame, LassoResult]:
+    """The training nodes of a run, and the unsquared-penalty model fitted on them with its mu and lam."""
     lp, f = _lasso_params(spark, tables_dir, run_id)
     _, nodes, edges = _prepared(spark, tables_dir, "lasso")
     v = mdl.training_nodes(nodes, f)
     mdl.check_nodes(v)
     e = graph.restrict_edges(edges, v)
-    result = fit_lasso_tasks(v.withColumn("task", F.lit(0)), e.withColumn("task", F.lit(0)), {0: lp})
-    target = f"{output_dir(spark, 'lasso_models', out_dir)}/run_id={run_id}"
-    result.model.select("id", "beta").write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target)
+    return v, fit_lasso_tasks(v.withColumn("task", F.lit(0)), e.withColumn("task", F.lit(0)), {0: lp})
+
+
+def network_lasso_fit_from_tables(spark: SparkSession, tables_dir: str, run_id: str = "run-0002", out_dir: str | None = None) -> DataFrame:
+    """Fit the unsquared-penalty model with a run's fold, mu and lam; write the model and the history of its rounds."""
+    _, result = _lasso(spark, tables_dir, run_id)
+    target = f"{output_dir(spark, 'lasso_models', tables_dir, out_dir)}/run_id={run_id}"
+    result.history.write.mode("overwrite").parquet(f"{target}/history")
+    return materialize(result.model.select("id", "beta"), f"{target}/model")
+
+
+def lasso_history_from_tables(spark: SparkSession, tables_dir: str, run_id: str = "run-0002") -> DataFrame:
+    """Per round of the network-lasso fit: primal and dual residuals, the unsquared objective and the duality gap."""
+    return _lasso(spark, tables_dir, run_id)[1].history.drop("task")
 
 
 def fused_model_clusters_from_tables(spark: SparkSession, tables_dir: str, run_id: str = "run-0002") -> DataFrame:
     """``id, cluster, size``: training products grouped by links whose lasso models fused."""
-    lp, f = _lasso_params(spark, tables_dir, run_id)
-    _, nodes, edges = _prepared(spark, tables_dir, "lasso")
-    v = mdl.training_nodes(nodes, f)
-    mdl.check_nodes(v)
-    e = graph.restrict_edges(edges, v)
-    result = fit_lasso_tasks(v.withColumn("task", F.lit(0)), e.withColumn("task", F.lit(0)), {0: lp})
-    fused = fused_pairs(result.pairs).select("src", "dst")
-    labels = connected_components(fused).withColumnRenamed("node", "id")
+    v, result = _lasso(spark, tables_dir, run_id)
+    labels = connected_components(result.pairs.where("fused").select("src", "dst")).withColumnRenamed("node", "id")
     comp = v.select("id").join(labels, "id", "left").select("id", F.coalesce("component", "id").alias("cluster"))
     return graph.component_sizes(comp, "cluster").select("id", "cluster", "size")
 
@@ -344,6 +404,6 @@ def network_lasso_cross_validate_from_tables(
     result = fit_lasso_tasks(nodes_t, edges_t, {k: lp for k in task_fold})
     scores = val.score_tasks(nodes, edges, result.model, task_fold)
     per_fold = val.with_cv_error(scores.select("fold", "sse", "n_scored", "n_test", "rmse"), [])
-    target = output_dir(spark, "lasso_cv", out_dir)
+    target = output_dir(spark, "lasso_cv", tables_dir, out_dir)
     per_fold.write.mode("overwrite").parquet(target)
     return spark.read.parquet(target)

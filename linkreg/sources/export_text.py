@@ -36,12 +36,12 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 def read_text_folds(spark: SparkSession, folder: str) -> DataFrame:
     """The line table ``(file, line_no, value)`` of an export in text files ``<folder>/fold<k>/<part>``.
 
-    Spark may split a large file. Lines are counted per split first, so that each line gets its number
-    in the whole file. Carriage returns stay in ``value``.
+    A line ends with a line feed, a carriage return or both in this order. Spark may split a large file
+    anywhere. Lines are counted per split first, so that each line gets its number in the whole file.
     """
     place = F.monotonically_increasing_id()
     lines = (
-        spark.read.option("lineSep", "\n").text(f"{folder.rstrip('/')}/fold*")
+        spark.read.text(f"{folder.rstrip('/')}/fold*")
         .select(
             F.regexp_extract("_metadata.file_path", "([^/]+/[^/]+)$", 1).alias("file"),
             F.col("_metadata.file_block_start").alias("split"), place.alias("place"), "value",
@@ -53,6 +53,22 @@ def read_text_folds(spark: SparkSession, folder: str) -> DataFrame:
     return lines.join(starts, ["file", "split"]).select("file", (F.col("place") + F.col("shift")).alias("line_no"), "value")
 
 
+def split_text_files(files: DataFrame) -> DataFrame:
+    """The line table of a delivery that holds one whole text file per row: ``path, content``."""
+    parts = F.split("content", "\r\n|\r|\n", -1)
+    # Text that ends with a line end has an empty part behind it, which is no line.
+    count = F.size(parts) - F.when(F.element_at(parts, -1) == "", 1).otherwise(0)
+    lines = files.select(F.col("path").alias("file"), F.posexplode(F.slice(parts, 1, count)).alias("line_no", "value"))
+    return lines.select("file", F.col("line_no").cast("bigint"), "value")
+
+
+def write_text_folds(blocks: DataFrame, folder: str, folds: int) -> None:
+    """Write records (``fold, block``) as text files ``<folder>/fold<k>/<part>``, each whole in one file."""
+    for fold in range(folds):
+        text = blocks.where(F.col("fold") == fold).select(F.concat("block", F.lit("\n")).alias("value"))
+        text.write.mode("overwrite").text(f"{folder.rstrip('/')}/fold{fold}")
+
+
 def clean_lines(lines: DataFrame) -> DataFrame:
     """``(file, line_no, text)`` with a trailing carriage return removed."""
     return lines.select("file", "line_no", fx.clean_text(F.col("value")).alias("text"))
@@ -113,46 +129,40 @@ def read_folds(lines: DataFrame) -> DataFrame:
 
 
 def index_field_lines(lines: DataFrame, prefix: str = "  salesrank: ", chunk_lines: int = CHUNK_LINES) -> DataFrame:
-    """Lines starting with ``prefix``, numbered from 0 per fold in (file, line_no) order.
+    """``fold, idx, line``: lines starting with ``prefix``, numbered from 0 per fold in (file, line_no) order."""
+    return _number_fields(lines, {"field": prefix}, chunk_lines).select("fold", "idx", "line")
 
-    The numbering is a chunked prefix sum: counts per ``(fold, file, chunk)`` are turned
-    into offsets on that small table, then lines are numbered within their chunk.
+
+def _number_fields(lines: DataFrame, fields: dict[str, str], chunk_lines: int = CHUNK_LINES) -> DataFrame:
+    """``field, fold, idx, line``: the lines of each field by its prefix, numbered per field and fold.
+
+    The numbering is a chunked prefix sum: counts per chunk of a file are turned into offsets on that
+    small table, then lines are numbered within their chunk. No prefix may begin with another one.
     """
+    field = F.coalesce(*[F.when(F.col("text").startswith(prefix), name) for name, prefix in fields.items()])
     kept = (
         clean_lines(lines)
-        .where(F.col("text").startswith(prefix))
+        .withColumn("field", field)
+        .where(F.col("field").isNotNull())
         .dropDuplicates(["file", "line_no"])
         .withColumn("fold", fx.fold_of_file(F.col("file")))
         .withColumn("chunk", _chunk(chunk_lines))
     )
-    counts = kept.groupBy("fold", "file", "chunk").agg(F.count(F.lit(1)).alias("n"))
-    earlier = Window.partitionBy("fold").orderBy("file", "chunk").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(
-        "fold", "file", "chunk", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("offset")
-    )
-    within = Window.partitionBy("fold", "file", "chunk").orderBy("line_no")
-    return kept.join(offsets, ["fold", "file", "chunk"]).select(
-        "fold",
-        (F.col("offset") + F.row_number().over(within) - 1).cast("bigint").alias("idx"),
-        F.col("text").alias("line"),
+    keys = ["field", "fold", "file", "chunk"]
+    counts = kept.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+    earlier = Window.partitionBy("field", "fold").orderBy("file", "chunk").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(*keys, F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("offset"))
+    within = Window.partitionBy(*keys).orderBy("line_no")
+    return kept.join(offsets, keys).select(
+        "field", "fold", (F.col("offset") + F.row_number().over(within) - 1).cast("bigint").alias("idx"), F.col("text").alias("line")
     )
 
 
 def write_field_lines(lines: DataFrame, out_dir: str, fields: dict[str, str] | None = None) -> DataFrame:
-    """Write one parquet folder per field (``<out_dir>/<field>``), sharded by fold.
+    """Write the numbered lines of each field as parquet files, sharded by field and fold.
 
     Returns the written rows read back, as ``field, fold, idx, line``.
     """
-    fields = fields or FIELD_PREFIXES
-    spark = lines.sparkSession
-    parts = []
-    for name, prefix in fields.items():
-        target = f"{out_dir.rstrip('/')}/{name}"
-        index_field_lines(lines, prefix).write.mode("overwrite").partitionBy("fold").parquet(target)
-        parts.append(
-            spark.read.parquet(target).select(F.lit(name).alias("field"), "fold", "idx", "line")
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    numbered = _number_fields(lines, fields or FIELD_PREFIXES)
+    numbered.write.mode("overwrite").partitionBy("field", "fold").parquet(out_dir)
+    return lines.sparkSession.read.schema(numbered.schema).parquet(out_dir).select("field", "fold", "idx", "line")

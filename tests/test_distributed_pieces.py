@@ -102,6 +102,18 @@ def test_components_match_union_find(spark):
     assert got == expect
 
 
+def test_both_ways_to_solve_a_network_lasso_agree(spark):
+    nodes = [(task, k, [1.0 + n, 1.0], y) for task in (0, 1) for n, (k, y) in enumerate([("A", 1.0), ("B", 1.4), ("C", 6.0)])]
+    nodes = spark.createDataFrame(nodes, "task int, id string, features array<double>, label double")
+    edges = spark.createDataFrame([(t, *e) for t in (0, 1) for e in ("AB", "BA", "BC")], "task int, src string, dst string")
+    params = {0: lasso.LassoParams(mu=0.5, lam=0.1, gap=1e-5), 1: lasso.LassoParams(mu=0.5, lam=2.0, gap=1e-5)}
+    newton, admm = (lasso.fit_lasso_tasks(nodes, edges, params, dim=2, most_in_task=most) for most in (100, 0))
+    a, b = ({(r["task"], r["id"]): r["beta"] for r in result.model.collect()} for result in (newton, admm))
+    assert a.keys() == b.keys() and all(a[k] == pytest.approx(b[k], abs=0.02) for k in a)
+    fused = [{(r["task"], r["src"], r["dst"]) for r in result.pairs.where("fused").collect()} for result in (newton, admm)]
+    assert fused[0] == fused[1] and (1, "A", "B") in fused[0] and (0, "B", "C") not in fused[0]
+
+
 def test_network_lasso_is_optimal_on_the_sample(spark):
     d = derive(sample_lines(spark))
     v = mdl.training_nodes(d.nodes, 1)
