@@ -1,21 +1,24 @@
 """Exact de-duplication by an extendible-hash index on shared files.
 
 The index maps a 64-bit key of a text to the texts that have it. A directory over the leading key
-bits starts with one bucket; while a bucket holds too many entries, it is split by its next bit,
+bits starts with one bucket; while a bucket holds too many rows, it is split by its next bit,
 and the directory doubles when that bit is new to it. Each bucket is a range of keys with one owner
-task, which writes it to the shared folder. Texts with the same key are a chain: entries are told
-apart by comparing the texts themselves, never by the key alone.
+task. The owner groups the texts of its buckets and writes what it found to the shared folder. Texts with the
+same key are a chain: they are told apart by comparing the texts themselves, never by the key alone.
 
 Copies are combined in the task that reads them, before anything is shuffled. A text that makes up
-a third of the table therefore reaches its owner only once per reading task.
+a third of the table therefore reaches its owner only once per batch of rows.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkreg.session import materialize, new_work_dir
@@ -24,9 +27,9 @@ UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
 def split_directory(counts: np.ndarray, capacity: int) -> np.ndarray:
-    """Split overfull buckets until each holds at most ``capacity`` entries, or is one cell.
+    """Split overfull buckets until each holds at most ``capacity`` rows, or is one cell.
 
-    ``counts`` are the entries in each of 2^n equal key ranges (cells). Returns each cell's bucket:
+    ``counts`` are the rows in each of 2^n equal key ranges (cells). Returns each cell's bucket:
     the number of the first cell in it.
     """
     depth = int(math.log2(len(counts)))
@@ -50,7 +53,15 @@ def split_directory(counts: np.ndarray, capacity: int) -> np.ndarray:
                 directory[slot] = (first + half * (slot * cells >= first + half), local + 1)
 
 
-def exact_duplicates(docs: DataFrame, capacity: int = 1_000_000, key_bits: int = 64) -> DataFrame:
+def _combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each distinct text of a batch once, with its largest doc_id and number of rows."""
+    for batch in batches:
+        groups = pa.Table.from_batches([batch]).group_by("text", use_threads=False)
+        found = groups.aggregate([("doc_id", "max"), ("doc_id", "count", pc.CountOptions(mode="all"))])
+        yield from found.select(["text", "doc_id_max", "doc_id_count"]).rename_columns(["text", "keep_id", "group_size"]).to_batches()
+
+
+def exact_duplicates(docs: DataFrame, capacity: int | None = None, key_bits: int = 64) -> DataFrame:
     """Group ``docs`` (doc_id, text) by text and say which row of each group stays.
 
     Returns one row per row of ``docs``: ``doc_id, keep_id, group_size, kept, text_sha256``. Texts are
@@ -59,39 +70,37 @@ def exact_duplicates(docs: DataFrame, capacity: int = 1_000_000, key_bits: int =
     A null doc_id never stays unless its whole group has none; then ``keep_id`` is null and ``kept``
     is true for the group. An empty table gives no rows.
 
-    ``capacity`` is the number of distinct texts in a bucket. ``key_bits`` shortens the keys, which
-    makes collisions; results stay the same.
+    ``capacity`` is the number of rows in a bucket, by default such that every shuffle partition owns about
+    four buckets. ``key_bits`` shortens the keys, which makes collisions; results stay the same.
     """
     spark = docs.sparkSession
-    work = new_work_dir(spark, "exact-duplicates")
+    owners = int(spark.conf.get("spark.sql.shuffle.partitions"))
     plain = F.translate(F.coalesce("text", F.lit("")), UPPER, LOWER)
-    rows = docs.select("doc_id", plain.alias("text"))
+    rows = docs.select(F.col("doc_id").cast("long"), plain.alias("text"))
 
     def keyed(text: Column) -> Column:
         return F.shiftleft(F.xxhash64(text), 64 - key_bits)
 
-    entries = (
-        rows.groupBy(keyed(F.col("text")).alias("key"), "text")
-        .agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
-        .select("key", F.sha2("text", 256).alias("text_sha256"), "keep_id", "group_size")
-    )
-    entries = materialize(entries, f"{work}/entries")
-    bits = max(1, math.ceil(math.log2(max(2, entries.count() / capacity))) + 4)
-    cell = F.shiftrightunsigned("key", 64 - bits)
+    buckets = 4 * owners if capacity is None else max(2, docs.count() / capacity)
+    bits = math.ceil(math.log2(buckets)) + 4
+    cell = F.shiftrightunsigned(keyed(F.col("text")), 64 - bits)
     counts = np.zeros(1 << bits, dtype=np.int64)
-    for row in entries.groupBy(cell.alias("cell")).count().toLocalIterator():
+    for row in rows.groupBy(cell.alias("cell")).count().toLocalIterator():
         counts[row["cell"]] = row["count"]
-    directory = spark.createDataFrame(
-        [(i, int(b)) for i, b in enumerate(split_directory(counts, capacity))], "cell long, bucket long"
+    directory = split_directory(counts, capacity or max(1, int(counts.sum()) // buckets))
+    cells = spark.createDataFrame([(i, int(b)) for i, b in enumerate(directory)], "cell long, bucket long")
+    owned = (
+        rows.mapInArrow(_combine, "text string, keep_id long, group_size long")
+        .withColumn("cell", cell)
+        .join(F.broadcast(cells), "cell")
+        .repartition(owners, "bucket")
+    )
+    # Rows are with their owner already, so this grouping moves nothing.
+    chains = owned.groupBy("bucket", keyed(F.col("text")).alias("key"), "text").agg(
+        F.max("keep_id").alias("keep_id"), F.sum("group_size").alias("group_size")
     )
-    chain = Window.partitionBy("bucket", "key").orderBy("text_sha256")
     index = materialize(
-        entries.withColumn("cell", cell)
-        .join(directory, "cell")
-        .withColumn("chain_position", F.row_number().over(chain))
-        .repartition("bucket")
-        .drop("cell"),
-        f"{work}/index",
+        chains.select("key", F.sha2("text", 256).alias("text_sha256"), "keep_id", "group_size"), new_work_dir(spark, "exact-duplicates")
     )
     asked = rows.select("doc_id", keyed(F.col("text")).alias("key"), F.sha2("text", 256).alias("text_sha256"))
     return asked.join(index, ["key", "text_sha256"]).select(
