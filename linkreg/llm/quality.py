@@ -117,7 +117,7 @@ def _case(letters: str) -> str:
 
 @lru_cache(maxsize=10_000)
 def _shape_bucket(shape: str) -> int:
-    return _bucket(f"shape {shape[:12]}")
+    return _bucket(f"shape {shape}")
 
 
 def _bucket(feature: str) -> int:
