@@ -31,7 +31,7 @@ from linkreg.llm.word_ids import WordIds, split_mark
 
 #: The split pattern that the rank files were made with.
 PATTERN = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
-TEXTS_AT_ONCE = 1024
+TEXTS_AT_ONCE = 256
 BYTES_AT_ONCE = 100_000
 MOST_WORDS = 200_000
 

@@ -36,10 +36,10 @@ from linkreg.llm.word_ids import WordIds, split_mark
 from linkreg.session import materialize
 
 SAMPLE = 256
-TEXTS_AT_ONCE = 1024
+TEXTS_AT_ONCE = 256
 IDS_AT_ONCE = 4_000_000
 LINES = 50
-MOST_WORDS = 400_000
+MOST_WORDS = 250_000
 
 
 @dataclass
