@@ -7,12 +7,13 @@ from __future__ import annotations
 
 import datetime
 
+import numpy as np
 import pytest
 
-from linkreg.operators.reviews import parse_reviews
-from linkreg.operators.validation import baseline_comparison
+from linkreg.operators.reviews import parse_reviews, review_features
+from linkreg.operators.validation import baseline_comparison, holdout_rank_correlation
 from linkreg.plans import delivery_jobs
-from linkreg.plans.catalog_jobs import review_ingest_job
+from linkreg.plans.catalog_jobs import category_report_job, review_ingest_job
 from linkreg.sources.export_text import read_blocks
 from tests.sample_catalog import FOLD0, FOLD1, line_rows, sample_lines
 
@@ -162,3 +163,63 @@ def test_baselines_by_hand(spark):
     assert found["model"]["rmse"] == pytest.approx((9 / 2) ** 0.5)
     none = baseline_comparison(*tables, 7).collect()
     assert len(none) == 4 and {(r["n_scored"], r["sse"], r["rmse"]) for r in none} == {(0, None, None)}
+
+
+CATEGORIES = """Id:   1
+ASIN: A
+  title: T
+  group: Book
+  salesrank: 30
+  similar: 0
+  categories: 5
+   |Books[283155]|Subjects[1000]|Arts [& more][1]
+   |Books[283155]|Subjects[2]|[7]
+   |Books[283155]|Subjects[2]|No number
+   |[139452]
+  reviews: total: 0  avg rating: 0
+"""
+
+
+def test_categories_count_each_product_once(spark, tmp_path):
+    second = CATEGORIES.replace("Id:   1", "Id:   2").replace("ASIN: A", "ASIN: B").replace("rank: 30", "rank: 50").replace("Subjects[2]|[7]", "Other[5]")
+    older = CATEGORIES.replace("Id:   1", "Id:   0").replace("Books", "Old")
+    sample_lines(spark, {"fold0/a": older + CATEGORIES + second}).write.parquet(f"{tmp_path}/catalog_lines.parquet")
+    found = {r["category"]: tuple(r)[1:] for r in category_report_job(spark, str(tmp_path), f"{tmp_path}/out").collect()}
+    assert found == {
+        "Books": (1, 2, 30), "Books|Subjects": (2, 2, 30), "Books|Subjects|Arts [& more]": (3, 2, 30), "Books|Subjects|": (3, 1, 30),
+        "Books|Other": (2, 1, 50), "": (1, 2, 30),
+    }
+    aside = [r["text"] for r in spark.read.parquet(f"{tmp_path}/out/malformed").collect()]
+    assert aside == ["   |Books[283155]|Subjects[2]|No number"] * 2
+
+
+def test_review_features_look_at_the_past_only(spark):
+    day = datetime.date
+    rows = [("A", "x", 5, day(2001, 1, 1)), ("A", "x", 2, day(2001, 1, 1)), ("A", "y", 2, day(2001, 12, 31)), ("A", "z", 1, day(2002, 1, 2)), (None, "x", 1, day(2001, 1, 1))]
+    reviews = spark.createDataFrame(rows, "product_id string, customer_id string, rating int, review_date date")
+    nodes = spark.createDataFrame([("A",), ("B",)], "id string")
+    found = {r["id"]: tuple(r)[1:] for r in review_features(nodes, reviews, day(2001, 12, 31), days=1).collect()}
+    assert found == {"A": (3, 2, 3.0, day(2001, 12, 31), 1), "B": (0, 0, None, None, 0)}
+    assert {r["id"]: r["n_reviews"] for r in review_features(nodes, reviews).collect()} == {"A": 4, "B": 0}
+
+
+def test_rank_correlation_with_ties(spark):
+    rows = [("b1", "Book", 10, 0.3), ("b2", "Book", 10, 0.1), ("b3", "Book", 40, 0.2), ("b4", "Book", 50, 0.2), ("m", "Music", 1, 0.1), ("v1", "Video", 5, 0.1), ("v2", "Video", 5, 0.2)]
+    table = spark.createDataFrame(rows, "product_id string, product_group string, sales_rank long, prediction double")
+    found = holdout_rank_correlation(table.selectExpr("product_id as id", "prediction"), table)
+    # Positions of the books: 1.5, 1.5, 3, 4 by rank and 4, 1, 2.5, 2.5 by prediction.
+    expected = np.corrcoef([1.5, 1.5, 3, 4], [4, 1, 2.5, 2.5])[0, 1]
+    assert {r["product_group"]: (r["n"], r["spearman"]) for r in found.collect()} == {"Book": (4, pytest.approx(expected)), "Music": (1, None), "Video": (2, None)}
+
+
+def test_ranks_are_predicted_where_the_latest_record_has_none(spark, tmp_path):
+    old = record(0, "OWN") + record(1, "NEAR", rank="") + record(2, "NONE", rank="n/a") + record(3, "RANKED", rank="?") + record(4, "ZERO", rank="0") + gone(5, "GONE")
+    new = record(10, "OWN", rank="", rating="2") + record(11, "NEAR", rank="x", similar="3  OWN  OWN  OTHER", rating="1") + record(13, "RANKED")
+    tables, day = write_tables(spark, str(tmp_path), {"fold0/a": old}, {"fold0/u": new}), datetime.datetime(2024, 1, 1)
+    saved = [("r", 1, k, [0.0] * 11 + [b], day) for k, b in (("OWN", 3.0), ("OTHER", 9.0), ("RANKED", 1.0))]
+    spark.createDataFrame(saved, "run_id string, iteration int, product_id string, beta array<double>, written_at timestamp_ntz").write.parquet(f"{tables}/model_checkpoints.parquet")
+    found = delivery_jobs.missing_rank_job(spark, tables, "r", 1, f"{tmp_path}/ranks").collect()
+    assert sorted(map(tuple, found)) == [("NEAR", 11, "neighbors", 500000.0), ("NONE", 2, "none", None), ("OWN", 10, "own", 600000.0)]
+    report = {r["product_group"]: r for r in delivery_jobs.model_monitoring_job(spark, tables, "r", 1, f"{tmp_path}/monitor").collect()}
+    # Only RANKED has a usable delivered record, and none before.
+    assert tuple(report["Book"])[1:] == (0, None, None, 1, pytest.approx(4 - 0.001), 0)
