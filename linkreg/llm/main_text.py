@@ -12,6 +12,7 @@ class, id or role, says is ignored if the element holds most of the page's dense
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
@@ -111,7 +112,8 @@ class _Lines(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.open: list[Element] = []
-        self.names: defaultdict[str, int] = defaultdict(int)
+        #: Where in ``open`` the elements of each name are.
+        self.names: defaultdict[str, list[int]] = defaultdict(list)
         self.lines: list[Line] = [Line(0)]
         #: The name of each region and the region around it; number 0 is the whole page.
         self.regions: list[tuple[str, int]] = [("", 0)]
@@ -130,20 +132,15 @@ class _Lines(HTMLParser):
 
     def _close(self, at: int) -> None:
         for element in self.open[at:]:
-            self.names[element.name] -= 1
+            self.names[element.name].pop()
         del self.open[at:]
 
     def _end(self, names: tuple[str, ...]) -> None:
         """Close the open elements of these names, as far as nothing around the place keeps them open."""
         for name in names:
-            if not self.names[name]:
-                continue
-            for at in range(len(self.open) - 1, -1, -1):
-                if self.open[at].name == name:
-                    self._close(at)
-                    break
-                if self.open[at].name in WITHIN[name]:
-                    break
+            places = self.names[name]
+            if places and all(not self.names[other] or self.names[other][-1] < places[-1] for other in WITHIN[name]):
+                self._close(places[-1])
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if self._top().name == "head" and tag not in HEAD_PARTS:
@@ -172,15 +169,15 @@ class _Lines(HTMLParser):
         elif tag not in ("html", "body"):
             words = _side_words(tag, attrs)
             if words or tag == "form":
-                in_article = self.names["article"] + self.names["main"] > 0
+                in_article = bool(self.names["article"] or self.names["main"])
                 self.marks.append(Mark(self.marks[mark].other_text or not words.isdisjoint(OTHER_TEXTS), mark, in_article))
                 mark = len(self.marks) - 1
         if tag in REGIONS:
             self.regions.append((tag, region))
             region = len(self.regions) - 1
         linked = linked or tag == "a" and any(name == "href" for name, _ in attrs)
+        self.names[tag].append(len(self.open))
         self.open.append(Element(tag, silent, region, linked, mark))
-        self.names[tag] += 1
         if tag in BLOCKS:
             self._new_line()
         self.lines[-1].tags += 1
@@ -285,8 +282,11 @@ def main_text(html: str | None) -> str:
 
     A null or blank page, or one without a line of text, has an empty main text.
     """
+    html = html or ""
+    # A tag that never ends holds no text; the parser would look for its end at each further "<".
+    unfinished = re.compile("<[a-zA-Z/!?]").search(html, html.rfind(">") + 1)
     parser = _Lines()
-    parser.feed(html or "")
+    parser.feed(html[: unfinished.start()] if unfinished else html)
     parser.close()
     left_out = _left_out(parser)
     for line in parser.lines:
@@ -320,10 +320,11 @@ def _content(regions: list[tuple[str, int]], lines: list[Line], cluster: range,
         around.append(regions[around[-1]][1])
     if articles := [region for region in around if regions[region][0] == "article"]:
         chosen = articles[-1]
-    else:
-        for region in around:
-            if telling[region] > telling[chosen] and 2 * (linked[region] - linked[chosen]) <= size[region] - size[chosen]:
-                chosen = region
+        # A main element may hold a heading or more articles beside it.
+        around = [region for region in around if regions[region][0] == "main"]
+    for region in around:
+        if telling[region] > telling[chosen] and 2 * (linked[region] - linked[chosen]) <= size[region] - size[chosen]:
+            chosen = region
     inside = [False] * len(regions)
     for region, (_, outer) in enumerate(regions):
         inside[region] = region == chosen or inside[outer]

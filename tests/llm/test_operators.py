@@ -9,6 +9,7 @@ import hashlib
 import os
 import random
 import re
+import time
 import zlib
 
 import numpy as np
@@ -168,6 +169,22 @@ def test_main_text_of_uneven_parts_is_whole():
         assert main_text.main_text(f"<body>{links}{page.format(short, long)}{links}</body>") == f"Title {short} {long}"
 
 
+def test_articles_and_a_heading_beside_them_are_kept():
+    r = random.Random(10)
+    first, second = sentence(r, 150), sentence(r, 40)
+    links = "<nav><ul>" + "<li><a href='/x'>Elsewhere</a></li>" * 20 + "</ul></nav>"
+    page = f"<body>{links}<main><h1>Title</h1><article><p>{first}</p></article><article><p>{second}</p></article></main><footer>Foot</footer></body>"
+    assert main_text.main_text(page) == f"Title {first} {second}"
+
+
+def test_long_malformed_pages_take_seconds():
+    """Made up for the test: a megabyte of elements that are never closed, and of tags that never end."""
+    began = time.process_time()
+    assert main_text.main_text("<p>text<object>" + "<div>" * 200_000) == "text"
+    assert main_text.main_text("<p>text</p>" + "<a " * 350_000) == "text"
+    assert time.process_time() - began < 60
+
+
 def test_side_words_do_not_silence_the_main_text():
     r = random.Random(7)
     first, second, aside = sentence(r, 40), sentence(r, 200), sentence(r, 30)
