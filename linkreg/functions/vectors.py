@@ -63,10 +63,6 @@ def norm(a, dim: int = DIM) -> Column:
     return F.sqrt(sq_norm(a, dim))
 
 
-def coalesce_zeros(a, dim: int = DIM) -> Column:
-    return F.coalesce(_c(a), zeros(dim))
-
-
 def coalesce_slots(a, dim: int = DIM) -> Column:
     """Slot-wise null to 0.0 (a missing vector becomes zeros)."""
     return vec([F.coalesce(x, F.lit(0.0)) for x in slots(a, dim)])

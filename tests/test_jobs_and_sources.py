@@ -17,7 +17,7 @@ from linkreg.plans.checkpoint_reports import dedupe_checkpoints_from_tables
 from linkreg.plans.common import checkpoint_model, derive, output_dir
 from linkreg.plans.training_jobs import resume_training_run, train_model_job
 from linkreg.sources.export_text import read_text_folds, split_text_files, write_field_lines
-from tests.sample_catalog import FOLD0, FOLD1, line_rows, sample_lines
+from tests.sample_catalog import FOLD0, sample_lines
 
 
 #: Made up for the test: every kind of line end, doubled and mixed, and characters that end no line.
