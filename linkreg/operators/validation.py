@@ -254,7 +254,8 @@ def holdout_rank_correlation(predictions: DataFrame, records: DataFrame, scale:
     guessed = mean_positions(rows, "product_group", "predicted").withColumnRenamed("position", "b")
     placed = rows.join(true, ["product_group", "sales_rank"]).join(guessed, ["product_group", "predicted"])
     apart = (F.min("a") < F.max("a")) & (F.min("b") < F.max("b"))
-    return placed.groupBy("product_group").agg(F.count(F.lit(1)).alias("n"), F.when(apart, F.corr("a", "b")).alias("spearman"))
+    correlation = F.try_divide(F.covar_pop("a", "b"), F.stddev_pop("a") * F.stddev_pop("b"))
+    return placed.groupBy("product_group").agg(F.count(F.lit(1)).alias("n"), F.when(apart, correlation).alias("spearman"))
 
 
 def top_holdout_errors(predictions: DataFrame, k: int = 20) -> DataFrame:
