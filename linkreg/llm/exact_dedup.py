@@ -7,7 +7,7 @@ task. The owner groups the texts of its buckets and writes what it found to the
 same key are a chain: they are told apart by comparing the texts themselves, never by the key alone.
 
 Copies are combined in the task that reads them, before anything is shuffled. A text that makes up
-a third of the table therefore reaches its owner only once per batch of rows.
+a third of the table therefore reaches its owner only once per 2,000 rows.
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from linkreg.session import materialize, new_work_dir
 
+ROWS_AT_ONCE = 2_000
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -54,11 +55,14 @@ def split_directory(counts: np.ndarray, capacity: int) -> np.ndarray:
 
 
 def _combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each distinct text of a batch once, with its largest doc_id and number of rows."""
+    """Each distinct text of some rows once, with its largest doc_id and number of rows."""
     for batch in batches:
-        groups = pa.Table.from_batches([batch]).group_by("text", use_threads=False)
-        found = groups.aggregate([("doc_id", "max"), ("doc_id", "count", pc.CountOptions(mode="all"))])
-        yield from found.select(["text", "doc_id_max", "doc_id_count"]).rename_columns(["text", "keep_id", "group_size"]).to_batches()
+        for at in range(0, batch.num_rows, ROWS_AT_ONCE):
+            groups = pa.Table.from_batches([batch.slice(at, ROWS_AT_ONCE)]).group_by("text", use_threads=False)
+            found = groups.aggregate([("doc_id", "max"), ("doc_id", "count", pc.CountOptions(mode="all"))])
+            yield from found.select(["text", "doc_id_max", "doc_id_count"]).rename_columns(["text", "keep_id", "group_size"]).to_batches()
+    # Spark keeps the worker process for later tasks.
+    pa.default_memory_pool().release_unused()
 
 
 def exact_duplicates(docs: DataFrame, capacity: int | None = None, key_bits: int = 64) -> DataFrame:
