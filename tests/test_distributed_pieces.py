@@ -13,6 +13,7 @@ from linkreg.operators import model as mdl
 from linkreg.operators.catalog import parse_catalog
 from linkreg.operators.stats import select_rank
 from linkreg.plans.common import derive
+from linkreg.session import new_work_dir
 from linkreg.sources.export_text import attach_records, clean_lines, index_field_lines
 from tests.sample_catalog import FOLD0, FOLD1, line_rows, sample_lines
 
@@ -135,3 +136,37 @@ def test_network_lasso_is_optimal_on_the_sample(spark):
             assert objective(moved) >= best - 1e-9 * abs(best)
     with pytest.raises(ValueError):
         lasso.LassoParams(mu=0.0, lam=0.5).check()
+
+
+@pytest.mark.parametrize("mode", ["outgoing", "exact"])
+@pytest.mark.parametrize("popular", [0, 10_000])
+def test_training_rounds_equal_single_steps(spark, monkeypatch, mode, popular):
+    monkeypatch.setattr(mdl, "POPULAR", popular)
+    d = derive(sample_lines(spark))
+    params = mdl.TrainParams(mu=0.1, lam=0.5, mode=mode, max_iter=3)
+    edges = graph.restrict_edges(d.edges, d.nodes)
+    step = d.nodes.select("id", F.expr("array_repeat(0D, 12)").alias("beta"))
+    objectives = []
+    for t in (1, 2, 3):
+        objectives.append(mdl.objective(d.nodes, edges, step, 0.1, 0.5).first()["objective"])
+        rows = mdl.descent_step(d.nodes, edges, step, params, t).collect()
+        step = spark.createDataFrame(rows, "id string, beta array<double>")
+    found = mdl.fit_one(d.nodes, edges, params, None)
+    beta = {r["id"]: r["beta"] for r in found.model.collect()}
+    assert beta.keys() == {r["id"] for r in rows} and all(beta[r["id"]] == pytest.approx(r["beta"]) for r in rows)
+    assert [r["objective"] for r in found.history.orderBy("iteration").collect()] == pytest.approx(objectives)
+
+
+def test_a_training_round_moves_only_coefficients(spark):
+    d = derive(sample_lines(spark))
+    buckets = mdl._Buckets(spark, new_work_dir(spark, "fit"))
+    numbered = d.nodes.select(F.lit(0).alias("task"), "id", F.col("features").alias("beta"), F.crc32("id").alias("node"))
+    nodes = buckets.save(numbered, "nodes", "node")
+    links = mdl._Links(d.edges.withColumn("task", F.lit(0)), nodes, {0: mdl.TrainParams(lam=0.5)}, buckets)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = nodes.join(links.sums(nodes, 12), "node", "left")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert plan.count("Exchange hashpartitioning") == 1
