@@ -295,12 +295,12 @@ ROUNDS_AT_ONCE = 32
 POPULAR = 10_000
 
 
-def _fit_unlinked(nodes: DataFrame, params: dict[int, TrainParams], dim: int) -> FitResult:
+def _fit_unlinked(nodes: DataFrame, params: dict[int, TrainParams], dim: int, on_round=None, hook_every: int = 1) -> FitResult:
     """Train tasks whose links have no weight, from zero coefficients, many rounds in one job.
 
     Without links, a node's coefficients stay a multiple ``s`` of its features, and ``s`` follows from the node
     alone. A job computes several rounds of every node, and sums up each round. The stop rules then
-    say how many rounds count.
+    say how many rounds count. With ``on_round``, a job ends at each round that it is called for.
     """
     spark = nodes.sparkSession
     work, began = new_work_dir(spark, "fit-unlinked"), time.time()
@@ -328,6 +328,8 @@ def _fit_unlinked(nodes: DataFrame, params: dict[int, TrainParams], dim: int) ->
     first = 1
     while active:
         last = min(first + ROUNDS_AT_ONCE - 1, max(params[k].max_iter for k in active))
+        if on_round is not None:
+            last = min(last, (first - 1) // hook_every * hook_every + hook_every)
         start = F.struct(F.col("s"), F.array().cast("array<struct<t:int,g_sq:double,loss:double>>").alias("log"))
         log = F.aggregate(F.sequence(F.lit(first), F.lit(last)), start, logged)["log"]
         stats = (
@@ -351,6 +353,8 @@ def _fit_unlinked(nodes: DataFrame, params: dict[int, TrainParams], dim: int) ->
         steps = F.when(F.col("until") >= first, F.sequence(F.lit(first), F.greatest("until", F.lit(first)))).otherwise(F.array().cast("array<int>"))
         base = base.join(settings, "task").join(F.broadcast(ends), "task").withColumn("s", F.aggregate(steps, F.col("s"), moved))
         base = materialize(base.select("task", "id", "features", "label", "q", "s"), f"{work}/round{last}")
+        if on_round is not None and last % hook_every == 0 and last in rounds.values():
+            on_round(last, base.select("task", "id", vx.scale("features", F.col("s"), dim).alias("beta")))
         first = last + 1
     model = base.select("task", "id", vx.scale("features", F.col("s"), dim).alias("beta"))
     return FitResult(model=model, history=spark.createDataFrame(history, HISTORY), rounds=rounds)
@@ -472,10 +476,10 @@ def fit_tasks(
     spark = nodes.sparkSession
     for p in params.values():
         p.check()
-    if start is None and on_round is None and first_round == 1:
-        alone = {k: p for k, p in params.items() if p.lam == 0}
+    alone = {k: p for k, p in params.items() if p.lam == 0}
+    if start is None and first_round == 1 and (on_round is None or len(alone) == len(params)):
         if alone:
-            result = _fit_unlinked(nodes.where(F.col("task").isin(list(alone))), alone, dim)
+            result = _fit_unlinked(nodes.where(F.col("task").isin(list(alone))), alone, dim, on_round, hook_every)
             if len(alone) == len(params):
                 return result
             others = {k: p for k, p in params.items() if k not in alone}

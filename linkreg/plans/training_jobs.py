@@ -140,8 +140,9 @@ def train_model_job(spark: SparkSession, tables_dir: str, run_id: str = "run-000
     _, nodes, edges = _prepared(spark, tables_dir, "train")
     val.require_folds(val.node_folds(nodes))
     mdl.check_nodes(nodes)
-    hook = _checkpoint_writer(f"{base}/checkpoints", run_id, int(row["checkpoint_every"]))
-    result = mdl.fit_one(nodes, edges, p, f, on_round=hook)
+    every = int(row["checkpoint_every"])
+    hook = _checkpoint_writer(f"{base}/checkpoints", run_id, every) if every > 0 else None
+    result = mdl.fit_one(nodes, edges, p, f, on_round=hook, hook_every=max(every, 1))
     model = result.model.select(F.lit(run_id).alias("run_id"), "id", "beta")
     model.write.mode("overwrite").parquet(f"{base}/models/run_id={run_id}")
     result.history.select(F.lit(run_id).alias("run_id"), "iteration", "elapsed_s", "max_sq_grad_norm", "objective").write.mode(

@@ -170,3 +170,17 @@ def test_a_training_round_moves_only_coefficients(spark):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_checkpoints_of_a_training_without_link_weight(spark):
+    d = derive(sample_lines(spark))
+    seen = {}
+
+    def keep(t, state):
+        seen[t] = {r["id"]: r["beta"] for r in state.collect()}
+
+    mdl.fit_one(d.nodes, d.edges, mdl.TrainParams(mu=0.1, max_iter=5), None, on_round=keep, hook_every=2)
+    assert sorted(seen) == [2, 4]
+    for t, betas in seen.items():
+        expected = mdl.fit(d.nodes, d.edges, mdl.TrainParams(mu=0.1, max_iter=t), None).collect()
+        assert len(betas) == len(expected) and all(betas[r["id"]] == pytest.approx(r["beta"]) for r in expected)
