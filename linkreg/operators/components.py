@@ -13,6 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -39,10 +40,13 @@ def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     held: list[pa.RecordBatch] = []
 
     def stars() -> pa.RecordBatch:
-        table = pa.Table.from_batches(held)
-        kind = table.schema.field(0).type
-        node, parent = _stars(*(c.to_numpy() for c in table.columns))
-        return pa.RecordBatch.from_arrays([pa.array(node, kind), pa.array(parent, kind)], ["node", "parent"])
+        # The nodes' places in sorted order stand for them, since numbers compare faster than texts.
+        ends = pa.chunked_array([batch.column(side) for side in (0, 1) for batch in held]).combine_chunks().dictionary_encode()
+        order = pc.sort_indices(ends.dictionary).to_numpy()
+        place = np.empty(len(order), np.int64)
+        place[order] = np.arange(len(order))
+        stars = _stars(*np.split(place[ends.indices.to_numpy()], 2))
+        return pa.RecordBatch.from_arrays([ends.dictionary.take(pa.array(order[side])) for side in stars], ["node", "parent"])
 
     for batch in batches:
         held.append(batch)
@@ -69,8 +73,12 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
         )
         smallest = stars.groupBy("node").agg(F.min("parent").alias("least"), F.count("*").alias("parents"))
         several = stars.join(smallest.where("parents > 1"), "node").where("parent <> least").select("parent", "least")
-        upper = stars.groupBy("node").agg(F.min("parent").alias("upper")).withColumnRenamed("node", "parent")
-        if several.isEmpty() and stars.join(upper, "parent", "left_semi").isEmpty():
+        # Only parents that have a parent themselves are looked up. They are written first: the join with them then exchanges
+        # both sides, so that adaptive execution can split the members of a large component.
+        parents = stars.select(F.col("parent").alias("node")).distinct()
+        upper = stars.join(parents, "node", "left_semi").groupBy(F.col("node").alias("parent")).agg(F.min("parent").alias("upper"))
+        upper = materialize(upper, f"{work}/{number}-upper")
+        if upper.isEmpty() and several.isEmpty():
             return stars.select("node", F.col("parent").alias("component")).distinct()
         moved = (
             smallest.select("node", F.col("least").alias("parent"))
@@ -80,4 +88,5 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
         links = moved.union(several.toDF("node", "parent"))
         if number:
             remove_own_folder(spark, f"{work}/{number - 1}")
+            remove_own_folder(spark, f"{work}/{number - 1}-upper")
     raise RuntimeError(f"the components did not settle in {max_rounds} rounds")

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from linkreg.operators import graph
 from linkreg.plans.common import checkpoint_model, derive, lines
+from linkreg.session import materialize, new_work_dir
 
 
 def neighbor_difference_from_tables(
@@ -36,5 +38,7 @@ def top_linked_products_from_tables(spark: SparkSession, tables_dir: str, k: int
 
 
 def link_components_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    d = derive(lines(spark, tables_dir))
-    return graph.link_components(d.nodes, d.edges)
+    """Parse the text once, and keep the products and their links as written tables."""
+    work = new_work_dir(spark, "link-components")
+    records = materialize(derive(lines(spark, tables_dir)).records.select("product_id", "similar_ids"), f"{work}/records")
+    return graph.link_components(records.select(F.col("product_id").alias("id")), graph.build_edges(records))

@@ -14,3 +14,12 @@ def test_merging_folds_reads_parsed_records(spark, tmp_path, monkeypatch):
     table = catalog_jobs.catalog_upsert(spark, str(tmp_path), f"{tmp_path}/out")
     assert sorted(r["product_id"] for r in table.collect()) == list("ABCDEF")
     assert read and not [file for file in read if "catalog_lines" in file]
+
+
+def test_components_read_parsed_records(spark, tmp_path, monkeypatch):
+    sample_lines(spark).write.parquet(f"{tmp_path}/catalog_lines.parquet")
+    read, search = [], graph.link_components
+    monkeypatch.setattr(graph, "link_components", lambda *tables: read.extend(f for t in tables for f in t.inputFiles()) or search(*tables))
+    found = graph_reports.link_components_from_tables(spark, str(tmp_path)).collect()
+    assert {r["id"]: (r["component"], r["size"]) for r in found} == {k: ("A", 5) for k in "ABCDE"} | {"F": ("F", 1)}
+    assert read and not [file for file in read if "catalog_lines" in file]
