@@ -298,9 +298,9 @@ POPULAR = 10_000
 def _fit_unlinked(nodes: DataFrame, params: dict[int, TrainParams], dim: int, on_round=None, hook_every: int = 1) -> FitResult:
     """Train tasks whose links have no weight, from zero coefficients, many rounds in one job.
 
-    Without links, a node's coefficients stay a multiple ``s`` of its features, and ``s`` follows from the node
-    alone. A job computes several rounds of every node, and sums up each round. The stop rules then
-    say how many rounds count. With ``on_round``, a job ends at each round that it is called for.
+    Without links, a node's coefficients stay a multiple of its features: its label times ``s``, which depends only on the
+    square norm ``q`` of the features. A job computes several rounds for each ``q``, and sums up each round over all nodes.
+    The stop rules then say how many rounds count. With ``on_round``, a job ends at each round that it is called for.
     """
     spark = nodes.sparkSession
     work, began = new_work_dir(spark, "fit-unlinked"), time.time()
@@ -312,19 +312,27 @@ def _fit_unlinked(nodes: DataFrame, params: dict[int, TrainParams], dim: int, on
     settings = F.broadcast(_params_table(spark, params).drop("t", "moving", "lam", "mode"))
 
     def slope(s: Column) -> Column:
-        return F.lit(-2.0) * (F.col("label") - s * F.col("q")) + F.lit(2.0) * F.col("mu") * s
+        return F.lit(-2.0) * (F.lit(1.0) - s * F.col("q")) + F.lit(2.0) * F.col("mu") * s
 
     def moved(s: Column, t: Column) -> Column:
         return s - F.col("gain") / F.pow(t.cast("double"), F.col("power")) * slope(s)
 
     def logged(acc: Column, t: Column) -> Column:
         s = acc["s"]
-        r = F.col("label") - s * F.col("q")
+        r = F.lit(1.0) - s * F.col("q")
         entry = F.struct(
             t.alias("t"), (slope(s) * slope(s) * F.col("q")).alias("g_sq"), (r * r + F.col("mu") * s * s * F.col("q")).alias("loss")
         )
         return F.struct(moved(s, t).alias("s"), F.concat(acc["log"], F.array(entry)).alias("log"))
 
+    def times(part: str, labels: str) -> Column:
+        return F.when(F.col(labels) > 0, F.col(part) * F.col(labels)).otherwise(0.0)
+
+    def model() -> DataFrame:
+        multiple = F.when(F.col("label") == 0, 0.0).otherwise(F.col("label") * F.col("s"))
+        return base.select("task", "id", vx.scale("features", multiple, dim).alias("beta"))
+
+    square = F.col("label") * F.col("label")
     first = 1
     while active:
         last = min(first + ROUNDS_AT_ONCE - 1, max(params[k].max_iter for k in active))
@@ -332,9 +340,10 @@ def _fit_unlinked(nodes: DataFrame, params: dict[int, TrainParams], dim: int, on
             last = min(last, (first - 1) // hook_every * hook_every + hook_every)
         start = F.struct(F.col("s"), F.array().cast("array<struct<t:int,g_sq:double,loss:double>>").alias("log"))
         log = F.aggregate(F.sequence(F.lit(first), F.lit(last)), start, logged)["log"]
+        alike = base.where(F.col("task").isin(list(active))).groupBy("task", "q", "s").agg(F.max(square).alias("most"), F.sum(square).alias("total"))
         stats = (
-            base.where(F.col("task").isin(list(active))).join(settings, "task").select("task", F.explode(log).alias("e"))
-            .groupBy("task", "e.t").agg(F.max("e.g_sq").alias("m"), F.sum("e.loss").alias("obj")).collect()
+            alike.join(settings, "task").select("task", "most", "total", F.explode(log).alias("e"))
+            .groupBy("task", "e.t").agg(F.max(times("e.g_sq", "most")).alias("m"), F.sum(times("e.loss", "total")).alias("obj")).collect()
         )
         elapsed, seen = time.time() - began, {int(row["task"]) for row in stats}
         for row in sorted(stats, key=lambda row: (row["task"], row["t"])):
@@ -354,10 +363,9 @@ def _fit_unlinked(nodes: DataFrame, params: dict[int, TrainParams], dim: int, on
         base = base.join(settings, "task").join(F.broadcast(ends), "task").withColumn("s", F.aggregate(steps, F.col("s"), moved))
         base = materialize(base.select("task", "id", "features", "label", "q", "s"), f"{work}/round{last}")
         if on_round is not None and last % hook_every == 0 and last in rounds.values():
-            on_round(last, base.select("task", "id", vx.scale("features", F.col("s"), dim).alias("beta")))
+            on_round(last, model())
         first = last + 1
-    model = base.select("task", "id", vx.scale("features", F.col("s"), dim).alias("beta"))
-    return FitResult(model=model, history=spark.createDataFrame(history, HISTORY), rounds=rounds)
+    return FitResult(model=model(), history=spark.createDataFrame(history, HISTORY), rounds=rounds)
 
 
 @dataclass

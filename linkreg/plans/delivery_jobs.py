@@ -88,7 +88,7 @@ def model_refresh_job(
         lines(spark, tables_dir).unionByName(delivered_lines(spark, tables_dir)), f"{new_work_dir(spark, 'merged')}/lines"
     )
     merged = derive(line_table, f"{base}/catalog")
-    quarantine(line_table).write.mode("overwrite").parquet(f"{base}/quarantine")
+    quarantine(line_table, merged.catalog).write.mode("overwrite").parquet(f"{base}/quarantine")
     work = new_work_dir(spark, "refresh")
     nodes = materialize(mdl.training_nodes(merged.nodes, fold), f"{work}/nodes")
     mdl.check_nodes(nodes)

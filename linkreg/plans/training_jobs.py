@@ -264,9 +264,8 @@ def cross_validation_job(
 ) -> DataFrame:
     """Parse once, set bad records aside, cross-validate and save per-fold results and histories."""
     base = output_dir(spark, "cross_validation", tables_dir, out_dir)
-    line_table = lines(spark, tables_dir)
-    quarantine(line_table).write.mode("overwrite").parquet(f"{base}/quarantine")
-    _, nodes, edges = _prepared(spark, tables_dir, "cv")
+    d, nodes, edges = _prepared(spark, tables_dir, "cv")
+    quarantine(lines(spark, tables_dir), d.catalog).write.mode("overwrite").parquet(f"{base}/quarantine")
     scores, result = val.cross_validate_grid(nodes, edges, [params])
     per_fold = val.with_cv_error(scores.select("fold", "sse", "n_scored", "n_test", "rmse"), [])
     per_fold.write.mode("overwrite").parquet(f"{base}/folds")
