@@ -28,6 +28,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linkreg.llm.workers import releasing
+
 TERM_WORDS, SHINGLE_WORDS = 3, 5
 K1, B = 1.2, 0.75
 BLOCK = 32
@@ -299,8 +301,7 @@ def leaks_of(index: ItemIndex, spark, text: Column) -> Column:
     """The items of ``index`` that each whole text contains, with their scores."""
     shared = spark.sparkContext.broadcast(index)
 
-    @F.arrow_udf(LEAK)
-    def find(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def found(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         finder = LeakFinder(shared.value)
         kind = pa.list_(pa.struct([("item", pa.int64()), *((name, pa.float64()) for name in ("score", "overlap", "question_overlap", "answer_overlap"))]))
         for batch in batches:
@@ -309,6 +310,10 @@ def leaks_of(index: ItemIndex, spark, text: Column) -> Column:
                 leaks += finder(batch.slice(at, TEXTS_AT_ONCE).to_pylist())
             yield pa.array(leaks, kind)
 
+    @F.arrow_udf(LEAK)
+    def find(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return releasing(found(batches))
+
     return find(text)
 
 

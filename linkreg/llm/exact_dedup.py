@@ -21,6 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linkreg.llm.workers import releasing
 from linkreg.session import materialize, new_work_dir
 
 ROWS_AT_ONCE = 2_000
@@ -61,8 +62,6 @@ def _combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             groups = pa.Table.from_batches([batch.slice(at, ROWS_AT_ONCE)]).group_by("text", use_threads=False)
             found = groups.aggregate([("doc_id", "max"), ("doc_id", "count", pc.CountOptions(mode="all"))])
             yield from found.select(["text", "doc_id_max", "doc_id_count"]).rename_columns(["text", "keep_id", "group_size"]).to_batches()
-    # Spark keeps the worker process for later tasks.
-    pa.default_memory_pool().release_unused()
 
 
 def exact_duplicates(docs: DataFrame, capacity: int | None = None, key_bits: int = 64) -> DataFrame:
@@ -94,7 +93,7 @@ def exact_duplicates(docs: DataFrame, capacity: int | None = None, key_bits: int
     directory = split_directory(counts, capacity or max(1, int(counts.sum()) // buckets))
     cells = spark.createDataFrame([(i, int(b)) for i, b in enumerate(directory)], "cell long, bucket long")
     owned = (
-        rows.mapInArrow(_combine, "text string, keep_id long, group_size long")
+        rows.mapInArrow(lambda batches: releasing(_combine(batches)), "text string, keep_id long, group_size long")
         .withColumn("cell", cell)
         .join(F.broadcast(cells), "cell")
         .repartition(owners, "bucket")

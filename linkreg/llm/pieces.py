@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkreg.llm.word_ids import WordIds
+from linkreg.llm.workers import releasing
 
 MARKER = "▁"
 FALLBACK = -10.0
@@ -213,8 +214,7 @@ def encode_documents(docs: DataFrame, model: PieceModel) -> DataFrame:
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    @F.arrow_udf("struct<ids:array<int>,restored:boolean>")
-    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def encoded_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = PieceEncoder(shared.value)
         for batch in batches:
             parts, restored = [pa.array([], pa.list_(pa.int32()))], []
@@ -225,6 +225,10 @@ def encode_documents(docs: DataFrame, model: PieceModel) -> DataFrame:
                 parts.append(pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids, pa.int32())))
             yield pa.StructArray.from_arrays([pa.concat_arrays(parts), pa.array(restored, pa.bool_())], ["ids", "restored"])
 
+    @F.arrow_udf("struct<ids:array<int>,restored:boolean>")
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return releasing(encoded_batches(batches))
+
     encoded = docs.select("doc_id", encode("text").alias("found"))
     return encoded.select("doc_id", "found.ids", F.size("found.ids").cast("long").alias("n_ids"), "found.restored")
 

@@ -15,7 +15,6 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import lru_cache
 from zlib import crc32
 
 import numpy as np
@@ -23,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linkreg.llm.workers import releasing
 from linkreg.session import materialize, new_work_dir, remove_own_folder
 
 JUNK, PROSE, NO_OPINION = 0, 1, 2
@@ -115,11 +115,6 @@ def _case(letters: str) -> str:
     return "x" if letters.islower() else "X" if letters.isupper() else "Xx"
 
 
-@lru_cache(maxsize=10_000)
-def _shape_bucket(shape: str) -> int:
-    return _bucket(f"shape {shape}")
-
-
 def _bucket(feature: str) -> int:
     return 1 + crc32(feature.encode("utf-8", "replace")) % (BUCKETS - 1)
 
@@ -131,7 +126,7 @@ def _buckets(word: str) -> tuple[int, int]:
         shape = _case(letters) + word[len(letters) :]
     else:
         shape = re.sub(r"[^\W\d_]+", lambda m: _case(m[0]), re.sub(r"\d+", "0", word))
-    return _bucket(word.lower()), _shape_bucket(shape)
+    return _bucket(word.lower()), _bucket(f"shape {shape}")
 
 
 def _repeats(words: list[str]) -> int:
@@ -222,7 +217,7 @@ def train_quality_model(docs: DataFrame, sample: int = 2_000) -> QualityModel:
                     ["votes", "buckets", "shares"],
                 )
 
-    judged = materialize(known.mapInArrow(judge, "votes int, buckets array<int>, shares array<double>"), work)
+    judged = materialize(known.mapInArrow(lambda batches: releasing(judge(batches)), "votes int, buckets array<int>, shares array<double>"), work)
     prose = prose_probabilities({row["votes"]: row["count"] for row in judged.groupBy("votes").count().collect()})
     rows = judged.where("buckets is not null").limit(2 * sample).toArrow()
     remove_own_folder(docs.sparkSession, work)
@@ -233,14 +228,18 @@ def train_quality_model(docs: DataFrame, sample: int = 2_000) -> QualityModel:
     )
 
 
+def score_batches(model: QualityModel, batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    scorer = TextScorer(model)
+    for batch in batches:
+        parts = [scorer(batch.slice(at, TEXTS_AT_ONCE).to_pylist()) for at in range(0, len(batch), TEXTS_AT_ONCE)]
+        yield pa.array(np.concatenate([np.empty(0), *parts]))
+
+
 def quality_of(model: QualityModel, text: Column) -> Column:
     """The score of each whole text from 0 (junk) to 1 (prose); a text without a word has 0."""
     @F.arrow_udf("double")
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        scorer = TextScorer(model)
-        for batch in batches:
-            parts = [scorer(batch.slice(at, TEXTS_AT_ONCE).to_pylist()) for at in range(0, len(batch), TEXTS_AT_ONCE)]
-            yield pa.array(np.concatenate([np.empty(0), *parts]))
+        return releasing(score_batches(model, batches))
 
     return score(text)
 
