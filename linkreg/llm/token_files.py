@@ -16,6 +16,7 @@ A lost task leaves files that no manifest names; its next attempt writes new one
 
 from __future__ import annotations
 
+import os
 import struct
 import uuid
 import zlib
@@ -39,7 +40,7 @@ SAMPLE = 256
 TEXTS_AT_ONCE = 256
 IDS_AT_ONCE = 4_000_000
 LINES = 50
-MOST_WORDS = 250_000
+MOST_WORDS = 600_000
 
 
 @dataclass
@@ -103,6 +104,8 @@ def _word_ids(tokenizer_file: str) -> tuple[WordIds, int]:
     """The word cache of this worker process, and the number of ids of the tokenizer."""
     from tokenizers import Tokenizer
 
+    # A Spark task has one core. The library's own threads would spend much of their time waiting for work.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_file(tokenizer_file)
     tokenizer.encode_special_tokens = True
 

@@ -33,6 +33,15 @@ for last in (200, 600_000):
 print(held() - before)
 """
 
+ENCODE = """
+import os, sys
+from linkreg.llm import queries, token_files
+words, _ = token_files._word_ids(queries.tokenizer_path(queries.BYTE_TOKENIZER))
+before = len(os.listdir("/proc/self/task"))
+words([f"word{i}" for i in range(10_000)])
+print(len(os.listdir("/proc/self/task")) - before)
+"""
+
 
 def printed_by(code: str) -> float:
     done = subprocess.run([sys.executable, "-c", code], cwd=ROOT, env=os.environ | {"PYTHONPATH": ROOT}, capture_output=True, text=True, check=True)
@@ -41,3 +50,7 @@ def printed_by(code: str) -> float:
 
 def test_scoring_many_words_returns_its_memory():
     assert printed_by(SCORE) < 25
+
+
+def test_encoding_starts_no_threads_of_its_own():
+    assert printed_by(ENCODE) == 0
