@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import gc
 import random
+import time
 
 import numpy as np
 import pytest
@@ -184,3 +186,21 @@ def test_checkpoints_of_a_training_without_link_weight(spark):
     for t, betas in seen.items():
         expected = mdl.fit(d.nodes, d.edges, mdl.TrainParams(mu=0.1, max_iter=t), None).collect()
         assert len(betas) == len(expected) and all(betas[r["id"]] == pytest.approx(r["beta"]) for r in expected)
+
+
+def test_training_keeps_the_shuffle_files_of_few_rounds(spark):
+    rows = [(0, str(n), [1.0] * 12, float(n % 7)) for n in range(200)]
+    nodes = spark.createDataFrame(rows, "task int, id string, features array<double>, label double")
+    edges = spark.createDataFrame([(0, str(n), str((n * 3 + 1) % 200)) for n in range(200)], "task int, src string, dst string")
+    files: list[int] = []
+
+    def count(t, state):
+        jvm = spark.sparkContext._jvm
+        if t == 1:  # What came before the rounds does not count.
+            gc.collect()
+            jvm.System.gc()
+            time.sleep(1)
+        files.append(jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles().size())
+
+    mdl.fit_tasks(nodes, edges, {0: mdl.TrainParams(lam=0.1, max_iter=4)}, on_round=count)
+    assert files[3] < 4 * files[0]
