@@ -3,7 +3,9 @@
 A split pattern cuts a text into pre-tokens. Inside each, the neighbouring parts that form the token of
 lowest rank are joined first, the leftmost first among equals, until no two neighbours form a token.
 
-The next pair comes from a queue with one bucket per rank. A bucket holds the positions at which such a
+Short pre-tokens are the columns of a table, and each round joins one pair in every column at once.
+
+For long ones, the next pair comes from a queue with one bucket per rank. A bucket holds the positions at which such a
 pair began when it was queued. A bitmap of two levels marks the buckets in use, so the lowest rank is
 found by two searches for the first set bit, however long the pre-token is. Parts form a linked
 list. A join makes up to three queued pairs stale; these are skipped when their turn comes.
@@ -19,7 +21,7 @@ from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from heapq import heappop, heappush
-from itertools import chain
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +35,9 @@ from linkreg.llm.word_ids import WordIds, split_mark
 PATTERN = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 TEXTS_AT_ONCE = 256
 BYTES_AT_ONCE = 100_000
+SHORT = 62
+COLUMNS = 2048
+NEVER = np.iinfo(np.int64).max
 MOST_WORDS = 200_000
 
 
@@ -54,20 +59,75 @@ class BytePairs:
     def __post_init__(self) -> None:
         pairs = (bytes(divmod(code, 256)) for code in range(1 << 16))
         self.byte_pairs = np.fromiter((self.ranks.get(pair, -1) for pair in pairs), np.int32, 1 << 16)
+        self.byte_ids = np.array([self.ranks[bytes([byte])] for byte in range(256)])
+        # Every two tokens that form a third: ``left * (edge + 1) + right``, sorted, and the rank of the third.
+        self.edge, find = max(self.ranks.values()) + 1, self.ranks.get
+        joins = [
+            (find(token[:cut]) * (self.edge + 1) + find(token[cut:]), rank)
+            for token, rank in self.ranks.items() for cut in range(1, len(token)) if token[:cut] in self.ranks and token[cut:] in self.ranks
+        ]
+        self.joins, self.joined = np.array([*sorted(joins), (NEVER, 0)]).T.copy()
 
     def encode(self, pre_tokens: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all pre-tokens in a row, and the number of ids of each."""
         parts = [part.encode() for part in pre_tokens]
         sizes = np.fromiter(map(len, parts), np.int64, len(parts))
-        ends = np.cumsum(sizes)
-        found, first = [], 0
-        while first < len(parts):
-            after = max(first + 1, int(np.searchsorted(ends, ends[first] - sizes[first] + BYTES_AT_ONCE, "right")))
-            found.append(self._join(parts[first:after], sizes[first:after]))
+        whole = np.fromiter(map(self.ranks.get, parts, repeat(-1)), np.int32, len(parts))
+        known = np.flatnonzero(whole >= 0)  # a pre-token that is a token needs no joins
+        order, found = [known], [(whole[known], np.ones(len(known), np.int64))]
+        short = np.flatnonzero((whole < 0) & (sizes <= SHORT))
+        short = short[np.argsort(sizes[short], kind="stable")]
+        for first in range(0, len(short), COLUMNS):
+            order.append(short[first : first + COLUMNS])
+            found.append(self._join_columns([parts[at] for at in order[-1].tolist()], sizes[order[-1]]))
+        long = np.flatnonzero((whole < 0) & (sizes > SHORT))
+        ends, first = np.cumsum(sizes[long]), 0
+        while first < len(long):
+            after = max(first + 1, int(np.searchsorted(ends, ends[first] - sizes[long[first]] + BYTES_AT_ONCE, "right")))
+            order.append(long[first:after])
+            found.append(self._join([parts[at] for at in order[-1].tolist()], sizes[order[-1]]))
             first = after
-        if not found:
-            return np.empty(0, np.int32), sizes
-        return tuple(np.concatenate(side) for side in zip(*found, strict=True))
+        ids, counts = (np.concatenate(side) for side in zip(*found, strict=True))
+        back = np.argsort(np.concatenate(order))
+        starts, counts = (np.cumsum(counts) - counts)[back], counts[back]
+        return ids[np.repeat(starts - np.cumsum(counts) + counts, counts) + np.arange(len(ids))], counts
+
+    def _ranks_of(self, left: np.ndarray, right: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """For tokens side by side, the rank of what they form and the place of the left one in one number, or ``NEVER``."""
+        pairs = left * (self.edge + 1) + right
+        at = np.searchsorted(self.joins, pairs)
+        return np.where(self.joins[at] == pairs, self.joined[at] << 6 | places, NEVER)
+
+    def _join_columns(self, parts: Sequence[bytes], sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Join pre-tokens of up to ``SHORT`` bytes, one column each, with an edge above and below."""
+        count, rows = len(parts), int(sizes.max()) + 2
+        values = np.frombuffer(b"".join(part.ljust(rows - 2, b"\0") for part in parts), np.uint8).reshape(count, rows - 2).T
+        ids = np.full((rows, count), self.edge)
+        ids[1:-1] = np.where(np.arange(rows - 2)[:, None] < sizes, self.byte_ids[values], self.edge)
+        queue = np.full((rows, count), NEVER)
+        ranks = self.byte_pairs[values[:-1].astype(np.int32) << 8 | values[1:]].astype(np.int64)
+        fit = (ranks >= 0) & (np.arange(1, rows - 2)[:, None] < sizes)
+        queue[1:-2] = np.where(fit, ranks << 6 | np.arange(1, rows - 2)[:, None], NEVER)
+        below = np.arange(count, (rows + 1) * count)
+        above = below - 2 * count
+        token, next_join = ids.ravel(), queue.ravel()
+        while True:
+            lowest = queue.min(axis=0)
+            columns = np.flatnonzero(lowest < NEVER)
+            if not len(columns):
+                break
+            lowest = lowest[columns]
+            new, places = lowest >> 6, lowest & 63
+            at = places * count + columns
+            gone, before = below[at], above[at]
+            end = below[gone]
+            token[at], token[gone], next_join[gone] = new, -1, NEVER
+            below[at], above[end] = end, at
+            next_join[at] = self._ranks_of(new, token[end], places)
+            next_join[before] = self._ranks_of(token[before], new, before // count)
+        left = ids.T
+        kept = (left >= 0) & (left < self.edge)
+        return left[kept].astype(np.int32), kept.sum(axis=1)
 
     def _join(self, parts: Sequence[bytes], sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         data, find = b"".join(parts), self.ranks.get
@@ -79,9 +139,6 @@ class BytePairs:
         first_pairs[begins[1:] - 1] = -1
         after, before = np.arange(1, len(data) + 1), np.arange(-1, len(data))
         before[begins] = before[-1] = -1  # nothing is joined across the begin of a pre-token
-        for begin, size, whole in zip(begins.tolist(), sizes.tolist(), map(find, parts), strict=True):
-            if whole is not None:  # a pre-token that is a token needs no joins
-                after[begin], first_pairs[begin : begin + size] = begin + size, -1
         order = np.argsort(first_pairs, kind="stable")[np.count_nonzero(first_pairs < 0) :]
         ranks, at = np.unique(first_pairs[order], return_index=True)
         buckets = defaultdict(list, zip(ranks.tolist(), (b.tolist() for b in np.split(order, at[1:])), strict=False))

@@ -23,7 +23,7 @@ import zlib
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, compress
 
 import numpy as np
 import pandas as pd
@@ -33,14 +33,19 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from linkreg.llm.word_ids import WordIds, split_mark
+from linkreg.llm.word_ids import MARKS, WordIds, split_mark
 from linkreg.session import materialize
 
 SAMPLE = 256
-TEXTS_AT_ONCE = 256
+TEXTS_AT_ONCE = 1024
 IDS_AT_ONCE = 4_000_000
-LINES = 50
 MOST_WORDS = 600_000
+#: The letter that byte-level BPE writes for each byte: printable ones stand for themselves.
+PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
+BYTE_LETTERS = np.zeros(256, "<u4")
+BYTE_LETTERS[PRINTABLE] = PRINTABLE
+BYTE_LETTERS[BYTE_LETTERS == 0] = np.arange(256, 512 - len(PRINTABLE))
+LINE_END = chr(BYTE_LETTERS[10])
 
 
 @dataclass
@@ -99,6 +104,11 @@ class EliasFano:
         return cls(count, low_bits, *(np.frombuffer(p, t) for p, t in zip(parts, ("u1", "u1", "<u4"), strict=True)))
 
 
+def byte_letters(text: str) -> str:
+    """``text`` with a letter for each byte of its UTF-8 form, as in the vocabulary of a byte-level BPE."""
+    return BYTE_LETTERS[np.frombuffer(text.encode(), np.uint8)].tobytes().decode("utf-32-le")
+
+
 @lru_cache(maxsize=1)
 def _word_ids(tokenizer_file: str) -> tuple[WordIds, int]:
     """The word cache of this worker process, and the number of ids of the tokenizer."""
@@ -109,33 +119,28 @@ def _word_ids(tokenizer_file: str) -> tuple[WordIds, int]:
     tokenizer = Tokenizer.from_file(tokenizer_file)
     tokenizer.encode_special_tokens = True
 
-    (line_end,) = tokenizer.encode("\n", add_special_tokens=False).ids
+    tokenize = tokenizer.model.tokenize
+    marks = {mark: tokenizer.encode(mark, add_special_tokens=False).ids for mark in MARKS}
 
-    def encode_each(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        ids = [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        sizes = np.fromiter(map(len, ids), np.int64, len(ids))
-        return np.fromiter(chain.from_iterable(ids), np.int32, int(sizes.sum())), sizes
-
-    def encode_parts(parts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-        # Words without white space keep their ids on lines of their own, and are much faster in one text.
-        solid = np.array([part[:1] == " " and part.split() == [part[1:]] for part in parts])
-        lines = [part for part, alone in zip(parts, solid.tolist(), strict=True) if alone]
-        ids, sizes = encode_each(["\n".join(lines[at : at + LINES]) + "\n" for at in range(0, len(lines), LINES)])
-        ends = np.flatnonzero(ids == line_end)
-        others, other_sizes = encode_each([part for part, alone in zip(parts, solid.tolist(), strict=True) if not alone])
+    def encode(words: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+        # A space and letters are one pre-token, and a mark behind them is another. Nearly all words are
+        # like that. They go straight to the library's model, which wants a letter for each byte.
+        parts = [split_mark(word) for word in words]
+        plain = np.fromiter((cut[0][:1] == " " and cut[0][1:].isalpha() for cut in parts), bool, len(parts))
+        stems = byte_letters("\n".join(cut[0] for cut in compress(parts, plain))).split(LINE_END)
+        ids, ends = [], []
+        for stem, cut in zip(stems, compress(parts, plain), strict=False):
+            ids += [token.id for token in tokenize(stem)]
+            if len(cut) > 1:
+                ids += marks[cut[1]]
+            ends.append(len(ids))
+        others = tokenizer.encode_batch_fast(["".join(cut) for cut in compress(parts, ~plain)], add_special_tokens=False)
         sizes = np.empty(len(parts), np.int64)
-        sizes[solid], sizes[~solid] = np.diff(ends, prepend=-1) - 1, other_sizes
-        found, from_lines = np.empty(int(sizes.sum()), np.int32), np.repeat(solid, sizes)
-        found[from_lines], found[~from_lines] = np.delete(ids, ends), others
+        sizes[plain], sizes[~plain] = np.diff(ends, prepend=0), [len(other) for other in others]
+        found, from_plain = np.empty(int(sizes.sum()), np.int32), np.repeat(plain, sizes)
+        found[from_plain], found[~from_plain] = ids, list(chain.from_iterable(other.ids for other in others))
         return found, sizes
 
-    known = WordIds(encode_parts, MOST_WORDS)
-
-    def encode(words: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-        cut = [split_mark(word) for word in words]
-        ids, sizes = known(list(chain.from_iterable(cut)))
-        return ids, np.add.reduceat(sizes, np.cumsum([0, *map(len, cut[:-1])]))
-
     return WordIds(encode, MOST_WORDS), tokenizer.get_vocab_size()
 
 

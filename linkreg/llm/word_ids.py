@@ -98,7 +98,7 @@ class WordIds:
         else:
             cut = pc.split_pattern(texts, " ")
             firsts, words = cut.offsets.to_numpy()[:-1], cut.flatten().dictionary_encode()
-            names, order = words.dictionary.to_pylist(), words.indices.to_numpy()
+            names, order = words.dictionary.to_numpy(zero_copy_only=False).tolist(), words.indices.to_numpy()
             found = self._places_of(names + [FIRST + names[n] for n in order[firsts].tolist()])
             at = found[order]
             at[firsts] = found[len(names) :]

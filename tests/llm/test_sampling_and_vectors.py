@@ -143,3 +143,14 @@ def test_lower_ranks_that_appear_late_are_joined_first():
     words = ["".join(r.choices("abx", k=r.randint(1, 30))) for _ in range(500)]
     ids, sizes = byte_pairs.BytePairs(ranks).encode(words)
     assert [part.tolist() for part in np.split(ids, np.cumsum(sizes)[:-1])] == [library.encode_ordinary(w) for w in words]
+
+
+def test_short_words_are_joined_side_by_side(monkeypatch):
+    """Joining one pair at a time takes many times longer, and is left to long words."""
+    vocabulary = byte_pairs.BytePairs.read(queries.tokenizer_path(queries.BYTE_RANKS))
+    library = tiktoken.Encoding("test", pat_str=byte_pairs.PATTERN.pattern, mergeable_ranks=vocabulary.ranks, special_tokens={})
+    r = random.Random(5)
+    words = ["".join(r.choices("abcdeéß漢", k=r.randint(1, 20))) for _ in range(3_000)]
+    monkeypatch.setattr(byte_pairs.BytePairs, "_join", None)
+    ids, sizes = vocabulary.encode(words)
+    assert [part.tolist() for part in np.split(ids, np.cumsum(sizes)[:-1])] == [library.encode_ordinary(w) for w in words]

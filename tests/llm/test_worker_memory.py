@@ -42,6 +42,23 @@ words([f"word{i}" for i in range(10_000)])
 print(len(os.listdir("/proc/self/task")) - before)
 """
 
+REMEMBER = """
+import re
+from itertools import islice, product
+from linkreg.llm import queries, token_files
+
+def held():
+    return sum(map(int, re.findall(r"Pss_Anon:\\s+(\\d+)", open("/proc/self/smaps_rollup").read()))) / 1024
+
+words, _ = token_files._word_ids(queries.tokenizer_path(queries.BYTE_TOKENIZER))
+made_up = product("bcdfg", "aeiou", "klmnp", "aeiou", "rstvw", "aeiou", "bdgkz", "aeiou")
+before = held()
+while some := ["".join(letters) for letters in islice(made_up, 10_000)]:
+    words(some)
+del some
+print(held() - before)
+"""
+
 
 def printed_by(code: str) -> float:
     done = subprocess.run([sys.executable, "-c", code], cwd=ROOT, env=os.environ | {"PYTHONPATH": ROOT}, capture_output=True, text=True, check=True)
@@ -54,3 +71,7 @@ def test_scoring_many_words_returns_its_memory():
 
 def test_encoding_starts_no_threads_of_its_own():
     assert printed_by(ENCODE) == 0
+
+
+def test_token_files_remember_each_word_once():
+    assert printed_by(REMEMBER) < 75
