@@ -33,7 +33,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from linkreg.llm.word_ids import MARKS, WordIds, split_mark
+from linkreg.llm.word_ids import WordIds, with_space
 from linkreg.session import materialize
 
 SAMPLE = 256
@@ -45,6 +45,7 @@ PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
 BYTE_LETTERS = np.zeros(256, "<u4")
 BYTE_LETTERS[PRINTABLE] = PRINTABLE
 BYTE_LETTERS[BYTE_LETTERS == 0] = np.arange(256, 512 - len(PRINTABLE))
+PUNCTUATION = "!\"#$%&()*+,-./:;<=>?@[]^_{|}~"
 LINE_END = chr(BYTE_LETTERS[10])
 
 
@@ -109,6 +110,27 @@ def byte_letters(text: str) -> str:
     return BYTE_LETTERS[np.frombuffer(text.encode(), np.uint8)].tobytes().decode("utf-32-le")
 
 
+def letters_and_marks(word: str) -> tuple[str, ...]:
+    """A word from ``split_words`` as letters and what is behind them, in turns; nothing if it has other parts.
+
+    Behind letters are punctuation marks, a line end, both or neither.
+    """
+    text = with_space(word)
+    letters = text.rstrip(PUNCTUATION)
+    if letters[1:].isalpha() and (letters[0] == " " or letters[0].isalpha()):
+        return letters, text[len(letters) :]
+    if "\n" not in text:
+        return ()
+    parts, lines = [], text.split("\n")
+    for line in lines:
+        letters = line.rstrip(PUNCTUATION)
+        if not letters.removeprefix(" ").isalpha():
+            return ()
+        parts += letters, line[len(letters) :] + "\n"
+    parts[-1] = parts[-1][:-1]
+    return tuple(parts)
+
+
 @lru_cache(maxsize=1)
 def _word_ids(tokenizer_file: str) -> tuple[WordIds, int]:
     """The word cache of this worker process, and the number of ids of the tokenizer."""
@@ -120,23 +142,27 @@ def _word_ids(tokenizer_file: str) -> tuple[WordIds, int]:
     tokenizer.encode_special_tokens = True
 
     tokenize = tokenizer.model.tokenize
-    marks = {mark: tokenizer.encode(mark, add_special_tokens=False).ids for mark in MARKS}
+
+    @lru_cache(maxsize=10_000)
+    def ids_behind(letters: str) -> list[int]:
+        return tokenizer.encode(letters, add_special_tokens=False).ids
 
     def encode(words: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-        # A space and letters are one pre-token, and a mark behind them is another. Nearly all words are
-        # like that. They go straight to the library's model, which wants a letter for each byte.
-        parts = [split_mark(word) for word in words]
-        plain = np.fromiter((cut[0][:1] == " " and cut[0][1:].isalpha() for cut in parts), bool, len(parts))
-        stems = byte_letters("\n".join(cut[0] for cut in compress(parts, plain))).split(LINE_END)
-        ids, ends = [], []
-        for stem, cut in zip(stems, compress(parts, plain), strict=False):
-            ids += [token.id for token in tokenize(stem)]
-            if len(cut) > 1:
-                ids += marks[cut[1]]
+        # Letters, with the space before them, are one pre-token. They go straight to the library's
+        # model, which wants a letter for each byte.
+        parts = [letters_and_marks(word) for word in words]
+        plain = np.fromiter(map(bool, parts), bool, len(parts))
+        cut = list(chain.from_iterable(parts))
+        ids, ends = [], [0]
+        for letters, behind in zip(byte_letters("\n".join(cut[::2])).split(LINE_END), cut[1::2], strict=False):
+            ids += [token.id for token in tokenize(letters)]
+            if behind:
+                ids += ids_behind(behind)
             ends.append(len(ids))
-        others = tokenizer.encode_batch_fast(["".join(cut) for cut in compress(parts, ~plain)], add_special_tokens=False)
+        others = tokenizer.encode_batch_fast([with_space(word) for word in compress(words, ~plain)], add_special_tokens=False)
         sizes = np.empty(len(parts), np.int64)
-        sizes[plain], sizes[~plain] = np.diff(ends, prepend=0), [len(other) for other in others]
+        lasts = np.cumsum([len(part) // 2 for part in compress(parts, plain)], dtype=np.int64)
+        sizes[plain], sizes[~plain] = np.diff(np.array(ends)[lasts], prepend=0), [len(other) for other in others]
         found, from_plain = np.empty(int(sizes.sum()), np.int32), np.repeat(plain, sizes)
         found[from_plain], found[~from_plain] = ids, list(chain.from_iterable(other.ids for other in others))
         return found, sizes

@@ -26,9 +26,14 @@ def split_words(text: str) -> list[str]:
     return parts
 
 
+def with_space(word: str) -> str:
+    """The text of a word from ``split_words``, with its space."""
+    return word[1:] if word[:1] == FIRST else f" {word}"
+
+
 def split_mark(word: str) -> tuple[str, ...]:
     """The text of a word from ``split_words``, with its space; a mark behind letters alone is a part of its own."""
-    text = word[1:] if word[:1] == FIRST else f" {word}"
+    text = with_space(word)
     return (text[:-1], text[-1]) if text[-1:] in MARKS and text[1:-1].isalpha() and (text[0] == " " or text[0].isalpha()) else (text,)
 
 
