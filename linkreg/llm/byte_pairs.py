@@ -192,18 +192,15 @@ class BytePairs:
 
 
 class ByteEncoder:
-    """Encodes and decodes many texts at once, and remembers the ids of words and pre-tokens."""
+    """Encodes many texts at once, and remembers the ids of words."""
 
     def __init__(self, vocabulary: BytePairs):
-        self.words, self.parts = WordIds(self._encode_words, MOST_WORDS), WordIds(vocabulary.encode, MOST_WORDS)
-        self.written = [b""] * (max(vocabulary.ranks.values()) + 1)
-        for token, rank in vocabulary.ranks.items():
-            self.written[rank] = token
+        self.words, self.vocabulary = WordIds(self._encode_words, MOST_WORDS), vocabulary
 
     def _encode_words(self, words: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
         # The split pattern leaves letters alone, and a mark behind them apart.
         cut = [parts if len(parts := split_mark(word)) > 1 or parts[0][1:].isalpha() and parts[0][0] == " " else PATTERN.findall(parts[0]) for word in words]
-        ids, sizes = self.parts(list(chain.from_iterable(cut)))
+        ids, sizes = self.vocabulary.encode(list(chain.from_iterable(cut)))
         bounds = np.cumsum([0, *map(len, cut)])
         return ids, np.diff(np.r_[0, np.cumsum(sizes)][bounds])
 
@@ -212,9 +209,6 @@ class ByteEncoder:
         ids, counts = self.words.of_texts(texts)
         return pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(counts)], pa.int32()), pa.array(ids, pa.int32()))
 
-    def decode(self, ids: np.ndarray) -> bytes:
-        return b"".join(map(self.written.__getitem__, ids.tolist()))
-
 
 def encode_texts(docs: DataFrame, vocabulary: BytePairs) -> DataFrame:
     """``doc_id, ids``: the ids of every whole text of ``docs`` (doc_id, text), without special tokens.
@@ -241,13 +235,16 @@ def decode_ids(encoded: DataFrame, vocabulary: BytePairs) -> DataFrame:
 
     The ids of a whole text give its UTF-8 form; some of them alone may cut through a character.
     """
-    shared = encoded.sparkSession.sparkContext.broadcast(ByteEncoder(vocabulary))
+    written = [b""] * (max(vocabulary.ranks.values()) + 1)
+    for token, rank in vocabulary.ranks.items():
+        written[rank] = token
+    shared = encoded.sparkSession.sparkContext.broadcast(written)
 
     @F.arrow_udf("binary")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        decoder = shared.value
+        token_of = shared.value.__getitem__
         for batch in batches:
-            yield pa.array((decoder.decode(ids.values.to_numpy()) if ids.is_valid else None for ids in batch), pa.binary())
+            yield pa.array((b"".join(map(token_of, ids.values.to_numpy().tolist())) if ids.is_valid else None for ids in batch), pa.binary())
 
     return encoded.withColumn("decoded", decode("ids"))
 
